@@ -95,19 +95,25 @@ def exact_percentiles(
     value_col: str,
     probs: dict[str, float],
     buckets: int = DEFAULT_BUCKETS,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Exact percentiles per group with linear interpolation at position ``p * (n - 1)``.
 
     Values are first counted per distinct value (partial aggregation folds repeats
     before the shuffle), then ranked with :func:`running_totals`. The value at 0-based
-    rank r is the smallest value whose inclusive running count exceeds r.
+    rank r is the smallest value whose inclusive running count exceeds r. Pass
+    ``count_col`` when ``values`` already holds one row per distinct value with its count.
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     Null and NaN values are ignored.
     """
-    clean = values.select(*group_cols, F.col(value_col).cast("double").alias("__v")).where(
+    weight = F.col(count_col) if count_col else F.lit(1)
+    clean = values.select(*group_cols, F.col(value_col).cast("double").alias("__v"), weight.alias("__w")).where(
         F.col("__v").isNotNull() & ~F.isnan("__v")
     )
-    counts = clean.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    if count_col:
+        counts = clean.groupBy(*group_cols, "__v").agg(F.sum("__w").alias("__n"))
+    else:
+        counts = clean.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
     splits = quantile_splits(clean, "__v", buckets)
     ranked = running_totals(counts, group_cols, "__v", ["__n"], splits=splits)
     n = F.col("total___n")
