@@ -63,8 +63,8 @@ def running_totals(
     tie_cols = tie_cols or []
     if splits is None:
         splits = quantile_splits(df, order_col, buckets)
-    x = df.withColumn("__ord", F.col(order_col).cast("double"))
-    x = Bucketizer(splits=splits, inputCol="__ord", outputCol="__bucket", handleInvalid="keep").transform(x).drop("__ord")
+    x = df.withColumn("__rt_ord", F.col(order_col).cast("double"))
+    x = Bucketizer(splits=splits, inputCol="__rt_ord", outputCol="__bucket", handleInvalid="keep").transform(x).drop("__rt_ord")
 
     totals = x.groupBy(*group_cols, "__bucket").agg(*[F.sum(c).alias(f"__bt_{c}") for c in sum_cols])
     border = F.col("__bucket").desc() if descending else F.col("__bucket").asc()
