@@ -25,7 +25,7 @@ def usable_scores(df: DataFrame, label: str = "label", score: str = "score") ->
 
 
 def curve_points(
-    df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score", buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score", buckets: int | None = DEFAULT_BUCKETS
 ) -> DataFrame:
     """One row per (group, distinct score): threshold, pos, neg, tp, fp, P, N.
 

@@ -90,34 +90,32 @@ def amount_histogram(txns: DataFrame, bins: int = 50) -> DataFrame:
 def correlation_matrix(txns: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both values are present.
 
-    One pass: ``regr_sxx/syy/sxy`` are computed from merged central moments (stable for
-    large money values) and already skip rows where either side is null. NaN is
-    turned into null first. A constant column gives a zero denominator and a null.
+    Each row fans out into one entry per unordered column pair, grouped by pair with four
+    aggregates: ``regr_sxx/syy/sxy`` come from merged central moments (stable for large
+    money values) and skip rows where either side is null. NaN is turned into null
+    first. A constant column gives a zero denominator and a null. Map-side combine
+    leaves one partial row per pair per task, so the shuffle is tiny at any scale.
     """
-    clean = txns.select(*[F.when(is_missing(c), F.lit(None)).otherwise(F.col(c).cast("double")).alias(c) for c in columns])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            k = f"{i}_{columns.index(b)}"
-            pairs.append((a, b, k))
-            aggs += [
-                F.regr_count(F.col(b), F.col(a)).alias(f"n_{k}"),
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{k}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{k}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{k}"),
-            ]
-    wide = clean.agg(*aggs)
-    entries = []
-    for a, b, k in pairs:
-        corr = F.when(
-            F.col(f"n_{k}") >= 2,
-            F.try_divide(F.col(f"sxy_{k}"), F.sqrt(F.col(f"sxx_{k}") * F.col(f"syy_{k}"))),
+    clean = {c: F.when(is_missing(c), F.lit(None)).otherwise(F.col(c).cast("double")) for c in columns}
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), clean[a].alias("x"), clean[b].alias("y")) for a, b in pairs])
+    per = txns.select(F.inline(entries)).groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    both = per.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), F.col("n").cast("long").alias("n"), corr.alias("corr")),
+                F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), F.col("n").cast("long").alias("n"), corr.alias("corr")),
+            )
         )
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n_{k}").cast("long").alias("n"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"n_{k}").cast("long").alias("n"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
+    )
+    # The diagonal appears twice (a, a) from the mirror; keep one.
+    return both.dropDuplicates(["col_a", "col_b"])
 
 
 def unpivot_amounts(txns: DataFrame, key: str = "txn_id", columns: list[str] = MONEY_COLUMNS) -> DataFrame:

@@ -15,15 +15,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 2048
+DEFAULT_BUCKETS = None
+MAX_BUCKETS = 1 << 15
 
 
-def quantile_splits(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
+def default_buckets(df: DataFrame) -> int:
+    """Value ranges to cut an order into: four per shuffle partition (so every task gets a
+    few ranges), between 16 and 32768. More partitions on a bigger cluster mean smaller
+    ranges per task."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(16, min(MAX_BUCKETS, 4 * parts))
+
+
+def quantile_splits(df: DataFrame, col: str, buckets: int | None = DEFAULT_BUCKETS) -> list[float]:
     """Strictly increasing split points from approximate quantiles of ``col``.
 
     One distributed pass with a bounded sketch per task; only ``buckets`` numbers
     come back to the driver.
     """
+    if buckets is None:
+        buckets = default_buckets(df)
     if buckets <= 1:
         return [-math.inf, math.inf]
     probs = [i / buckets for i in range(1, buckets)]
@@ -49,7 +60,7 @@ def running_totals(
     descending: bool = False,
     tie_cols: list[str] | None = None,
     splits: list[float] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     prefix: str = "cum_",
     total_prefix: str = "total_",
 ) -> DataFrame:
@@ -94,7 +105,7 @@ def exact_percentiles(
     group_cols: list[str],
     value_col: str,
     probs: dict[str, float],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     count_col: str | None = None,
 ) -> DataFrame:
     """Exact percentiles per group with linear interpolation at position ``p * (n - 1)``.
@@ -129,7 +140,7 @@ def exact_percentiles(
     return ranked.groupBy(*group_cols).agg(F.first(n).cast("long").alias("n"), *aggs)
 
 
-def rank_cutoff(df: DataFrame, order_col: str, tie_col: str, k: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_cutoff(df: DataFrame, order_col: str, tie_col: str, k: int, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Rows whose position in (``order_col``, ``tie_col``) ascending order is below ``k``.
 
     Exact and distributed: each row's position is a running count, so no task ever holds
