@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payguard.operators import explore
 from payguard.plans.common import DISTINCT_TRANSFERS_SQL, transactions
@@ -36,7 +37,7 @@ SELECT type, CAST(count(*) AS BIGINT) AS count FROM t GROUP BY type
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which transaction types carry the fraud."""
-    return explore.fraud_by_type(transactions(spark, data_dir, ["type", "isFraud"]))
+    return explore.fraud_by_type(transactions(spark, data_dir, ["type", "isFraud"], where=F.col("isFraud") == 1))
 
 
 FRAUD_BY_TYPE_SQL = f"""
@@ -47,7 +48,8 @@ SELECT type, CAST(count(*) AS BIGINT) AS count FROM t WHERE isFraud = 1 GROUP BY
 
 def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Amount distribution per class over log10 bins shared by both classes."""
-    return explore.amount_histogram(transactions(spark, data_dir, ["amount", "isFraud"]), bins)
+    valid = F.col("isFraud").isin(0, 1) & (F.col("amount") > 0) & ~F.isnan("amount")
+    return explore.amount_histogram(transactions(spark, data_dir, ["amount", "isFraud"], where=valid), bins)
 
 
 AMOUNT_HISTOGRAM_SQL = f"""

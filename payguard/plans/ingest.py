@@ -21,7 +21,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Strict import: replace the stored table with accepted rows (ids assigned once, here)
     and write rejected lines with their reason to the quarantine. Returns the stored rows."""
-    accepted, rejected = uploads.parse_lines(lines)
+    accepted, rejected = uploads.parse_lines(lines, checkpoint=True)
     stored = uploads.assign_transaction_ids(accepted)
     stored.select("txn_id", "file_name", "line_no", *TRANSACTION_COLUMNS).write.mode("overwrite").parquet(table_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)

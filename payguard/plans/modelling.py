@@ -36,7 +36,9 @@ def trained_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, s
     """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FORESTS:
-        ft = modelling_features(spark, data_dir)
+        # Checkpointed to the shared folder: training reads it more than once, and the
+        # scoring reports reuse it; a lost executor recomputes from here.
+        ft = modelling_features(spark, data_dir).checkpoint()
         model = models.fit_forest(weighted_training_rows(ft))
         path = models.save_model(model, join_path(work_dir(spark, "models"), "forest"))
         _FORESTS[key] = (model, path, ft)
@@ -51,7 +53,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forest size and depth by AUPR; saves the refitted best model."""
-    ft = modelling_features(spark, data_dir)
+    ft = modelling_features(spark, data_dir).checkpoint()
     train = weighted_training_rows(ft).withColumn("fold", sampling.fold_column("txn_id", 3))
     _, rows, best = models.tune_forest(train)
     refit = models.fit_forest(train.drop("fold"), {"numTrees": best[0], "maxDepth": best[1]})

@@ -36,7 +36,7 @@ FROM transfers GROUP BY txn_id
 
 def filter_class(spark: SparkSession, data_dir: str, cls: int = 1) -> DataFrame:
     """The fraud transactions (or another class) with all stored columns."""
-    return explore.filter_class(transactions(spark, data_dir, TRANSFERS_COLUMNS), cls)
+    return transactions(spark, data_dir, TRANSFERS_COLUMNS, where=F.col("isFraud") == F.lit(cls))
 
 
 FILTER_CLASS_SQL = f"WITH t AS ({DISTINCT_TRANSFERS_SQL}) SELECT * FROM t WHERE isFraud = 1"
@@ -187,7 +187,7 @@ FROM t ORDER BY step ASC NULLS FIRST, txn_id LIMIT 1000
 
 def flag_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the upstream fraud flag alone finds fraud, over labelled transactions."""
-    t = transactions(spark, data_dir, ["isFraud", "isFlaggedFraud"]).where(F.col("isFraud").isNotNull())
+    t = transactions(spark, data_dir, ["isFraud", "isFlaggedFraud"], where=F.col("isFraud").isNotNull())
     label, flag = F.col("isFraud"), F.col("isFlaggedFraud")
     counts = t.agg(
         F.count_if((label == 1) & (flag == 1)).alias("tp"),

@@ -108,13 +108,17 @@ def _parse_checks(t: DataFrame) -> DataFrame:
     return t.withColumn("__bad", first_bad)
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_lines(lines: DataFrame, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) under the strict import rules.
 
     accepted: file_name, line_no and the eleven typed fields.
     rejected: file_name, line_no, reason ('field_count' or 'bad_value'), bad_column, line.
+    With ``checkpoint`` the tokenized lines are written once to the shared checkpoint
+    folder, so writing both outputs tokenizes each line only once.
     """
     t = _parse_checks(_tokenized(lines))
+    if checkpoint:
+        t = t.checkpoint()
     n_ok = F.col("__n") == len(TRANSACTION_COLUMNS)
     accepted = t.where(n_ok & F.col("__bad").isNull())
     typed = {c: _strict_int(F.col(c)) for c in INT_FIELDS}
