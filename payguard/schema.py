@@ -32,7 +32,7 @@ MONEY_COLUMNS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
 INT_FIELDS = ["step", "isFraud", "isFlaggedFraud"]
 TEXT_FIELDS = ["type", "nameOrig", "nameDest"]
 
-# The model's feature order. It is part of the model contract: a saved model
+# The model's feature order. A saved model depends on it: the model
 # expects its vector slots in exactly this order.
 FEATURE_COLUMNS = [
     "step",

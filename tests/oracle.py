@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a report's reference SQL."""
+"""Compare a Spark result with DuckDB running a report's expected-result SQL."""
 
 from __future__ import annotations
 

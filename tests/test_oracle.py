@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals DuckDB running that SQL on the same tables."""
+"""Every report with an expected-result SQL statement equals DuckDB running it on the same tables."""
 
 import pytest
 
