@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from payguard.functions.columns import plain_number_text
 from payguard.operators.ordering import exact_percentiles, top_k_per_group
+from payguard.session import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -113,7 +114,7 @@ def _cell_missing():
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: missing, distinct, zeros, negatives, range, moments, exact quartiles,
     string lengths and constant / unique flags."""
-    vc = value_counts(df).withColumn("__missing", _cell_missing())
+    vc = checkpointed(value_counts(df).withColumn("__missing", _cell_missing()))
     present = vc.where(~F.col("__missing"))
     is_num = F.col("kind").isin("int", "double")
     per = vc.groupBy("column", "kind").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payguard.operators import explore
 from payguard.plans.common import DISTINCT_TRANSFERS_SQL, transactions
 from payguard.schema import MONEY_COLUMNS
+from payguard.session import checkpointed
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ WITH t AS ({DISTINCT_TRANSFERS_SQL})
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot statistics of each money column (value plus one)."""
-    return explore.box_statistics(explore.unpivot_amounts(transactions(spark, data_dir, MONEY_COLUMNS)))
+    return explore.box_statistics(checkpointed(explore.unpivot_amounts(transactions(spark, data_dir, MONEY_COLUMNS))))
 
 
 BOX_STATISTICS_SQL = f"""

@@ -10,7 +10,7 @@ from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
 from payguard.plans.modelling import variant_report
 from payguard.schema import MONEY_COLUMNS, TRANSFERS_COLUMNS
-from payguard.session import join_path, work_dir
+from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources import files
 
 
@@ -23,7 +23,7 @@ def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a lost executor only recomputes from that checkpoint.
     """
     base = work_dir(spark, "exploration")
-    txns = transactions(spark, data_dir, TRANSFERS_COLUMNS).checkpoint()
+    txns = checkpointed(transactions(spark, data_dir, TRANSFERS_COLUMNS))
     tables = {
         "class_distribution": explore.class_distribution(txns),
         "type_distribution": explore.type_distribution(txns),
@@ -59,7 +59,7 @@ def forest_job(spark: SparkSession, data_dir: str, tune: bool = False) -> DataFr
     """
     base = work_dir(spark, "forest_job")
     pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS))
-    ft = sampling.split_dataset(features.feature_table(pop)).checkpoint()
+    ft = checkpointed(sampling.split_dataset(features.feature_table(pop)))
     files.write_splits(ft, join_path(base, "splits"))
     valid = features.drop_invalid_features(ft)
     train = sampling.class_weights(valid.where(F.col("split") == "train"), "label")
@@ -92,7 +92,7 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS))
     splits_dir = join_path(base, "splits")
     files.write_splits(sampling.split_dataset(features.feature_table(pop)), splits_dir)
-    data = features.fill_features(files.read_splits(spark, splits_dir)).where(F.col("label").isNotNull()).checkpoint()
+    data = checkpointed(features.fill_features(files.read_splits(spark, splits_dir)).where(F.col("label").isNotNull()))
     stats = models.standardization_stats(data.where(F.col("split") == "train"))
     std = models.standardize(data, stats)
     train = sampling.class_weights(std.where(F.col("split") == "train"), "label")
@@ -101,7 +101,7 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.score(model, std.where(F.col("split").isin("validation", "test"))).select(
         "split", "label", "prediction", F.col("fraud_probability").alias("score")
     )
-    scored = scored.checkpoint()
+    scored = checkpointed(scored)
     m = ev.with_metrics(ev.confusion_counts(scored, ["split"]))
     a = curves.curve_areas(curves.curve_points(scored, ["split"]), ["split"]).select("split", "auroc")
     metrics = m.join(F.broadcast(a), "split", "left").select(

@@ -11,7 +11,7 @@ from payguard.operators import curves, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
 from payguard.schema import FEATURE_COLUMNS, TRANSFERS_COLUMNS
-from payguard.session import join_path, work_dir
+from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources.tables import read_predictions, read_score_requests
 
 _FORESTS: dict = {}
@@ -38,7 +38,7 @@ def trained_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, s
     if key not in _FORESTS:
         # Checkpointed to the shared folder: training reads it more than once, and the
         # scoring reports reuse it; a lost executor recomputes from here.
-        ft = modelling_features(spark, data_dir).checkpoint()
+        ft = checkpointed(modelling_features(spark, data_dir))
         model = models.fit_forest(weighted_training_rows(ft))
         path = models.save_model(model, join_path(work_dir(spark, "models"), "forest"))
         _FORESTS[key] = (model, path, ft)
@@ -53,7 +53,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forest size and depth by AUPR; saves the refitted best model."""
-    ft = modelling_features(spark, data_dir).checkpoint()
+    ft = checkpointed(modelling_features(spark, data_dir))
     train = weighted_training_rows(ft).withColumn("fold", sampling.fold_column("txn_id", 3))
     _, rows, best = models.tune_forest(train)
     refit = models.fit_forest(train.drop("fold"), {"numTrees": best[0], "maxDepth": best[1]})

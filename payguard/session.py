@@ -71,3 +71,16 @@ def local_path(path: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def checkpointed(df):
+    """Eagerly checkpoint ``df`` into the shared checkpoint folder and return the result.
+
+    Used where one table feeds several passes (quantile boundaries, range totals,
+    running windows, model fits): it is computed once, and a lost executor recomputes
+    from the checkpoint instead of from the start of the lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_checkpoint_root(spark))
+    return df.checkpoint()

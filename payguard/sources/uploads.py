@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.schema import INT_FIELDS, MONEY_COLUMNS, TRANSACTION_COLUMNS
+from payguard.session import checkpointed
 
 HEADER = ",".join(TRANSACTION_COLUMNS)
 BYTE_ORDER_MARK = "﻿"
@@ -118,7 +119,7 @@ def parse_lines(lines: DataFrame, checkpoint: bool = False) -> tuple[DataFrame,
     """
     t = _parse_checks(_tokenized(lines))
     if checkpoint:
-        t = t.checkpoint()
+        t = checkpointed(t)
     n_ok = F.col("__n") == len(TRANSACTION_COLUMNS)
     accepted = t.where(n_ok & F.col("__bad").isNull())
     typed = {c: _strict_int(F.col(c)) for c in INT_FIELDS}
