@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payguard.operators import features, sampling
 from payguard.plans.common import DISTINCT_TRANSFERS_SQL, transactions

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from payguard.operators import curves, explore, features, models, sampling
 from payguard.operators import evaluation as ev

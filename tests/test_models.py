@@ -1,6 +1,5 @@
 """Model invariants, persistence, the logistic objective and the streaming scorer."""
 
-import math
 import os
 import tempfile
 
@@ -8,9 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.operators import features, models, sampling
+from payguard.operators import models
 from payguard.plans import modelling, streams
-from payguard.schema import FEATURE_COLUMNS
 from payguard.sources.tables import stream_table
 from payguard.streaming import jobs
 from tests.conftest import sf_dir
