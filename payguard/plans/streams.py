@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payguard.plans.modelling import trained_forest
 from payguard.schema import TRANSACTION_COLUMNS
@@ -46,7 +45,3 @@ def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "txn_id", *TRANSACTION_COLUMNS, "prediction", "probability",
     )
 
-
-def stream_scoring_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The prediction sink with its corrupt payload column, for analysts."""
-    return spark.read.parquet(sink).drop("batch_id").where(F.lit(True))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +94,3 @@ def load_metrics(spark: SparkSession, path: str, schema) -> DataFrame | None:
             return None
         raise
 
-
-def describe(paths: dict) -> str:
-    return json.dumps(paths, sort_keys=True)
