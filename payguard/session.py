@@ -45,7 +45,6 @@ def _checkpoint_root(spark: SparkSession) -> str:
         )
     # Local sessions only: a private folder on this machine stands in for the shared one.
     root = tempfile.mkdtemp(prefix="payguard-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
