@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,8 +26,8 @@ GROUP_TOKENS = 4_000_000
 # Sequences tried for a whole fit before a document is cut.
 FITS_TRIED = 8
 END_ID = 1
-MAX_REMEMBERED = 700_000
-TEXTS_PER_PASS = 64
+MAX_REMEMBERED = 500_000
+TEXTS_PER_PASS = 512
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -34,24 +36,42 @@ class _WordIds:
     """Packed ids of white-space separated words, remembered for words met early.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    words in order.
+    words in order. It also ignores case and parts letters from the punctuation after them, so a word
+    not seen yet can often be put together from its letters and its punctuation.
     """
 
+    # Letters whose lower case is the same wherever they stand, then punctuation.
+    _letters = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\\[-`{-~]*)")
+
     def __init__(self, content: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_str(content), {}
+        self.tokenizer, self.words, self.parts = Tokenizer.from_str(content), {}, {}
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        words = [t.encode().split() for t in texts]
-        known, new = self.known, list(set().union(*words) - self.known.keys())
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        if len(known) + len(fresh) <= MAX_REMEMBERED:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, w)) + end for w in words]
-        return [b"".join([known[x] if x in known else fresh[x] for x in w]) + end for w in words]
+        words, known = [t.encode().split() for t in texts], self.words
+        new = self._new([w for w in set().union(*words) if w not in known])
+        known.update(new)
+        ids = [b"".join(map(known.__getitem__, w)) + end for w in words]
+        if len(known) > MAX_REMEMBERED:
+            for w in new:
+                del known[w]
+        return ids
+
+    def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        split, parts = {}, self.parts
+        for w in words:
+            text = w.decode()
+            m = self._letters.fullmatch(text)
+            split[w] = (m[1].lower(), m[2]) if m else (text, "")
+        missing = [p for p in {p for pair in split.values() for p in pair} if p not in parts]
+        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        new = {p: struct.pack(f"<{len(ids)}I", *ids) for p, ids in zip(missing, (e.ids for e in found))}
+        if len(parts) + len(new) <= MAX_REMEMBERED:
+            parts.update(new)
+        get = lambda p: parts[p] if p in parts else new[p]
+        return {w: get(a) + get(b) for w, (a, b) in split.items()}
 
 
 @lru_cache(1)
