@@ -36,6 +36,8 @@ SKIPPED_NAMES = frozenset(
     " gdpr notice sidebar widget menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus share sharing"
     " social related recommended newsletter subscribe subscription popup modal overlay footer masthead pagination".split()
 )
+# A tag that the end of the page cuts off.
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -135,7 +137,7 @@ def _high_cluster(values: np.ndarray) -> np.ndarray:
 def main_text(html: str) -> str:
     """Main text of one page: white space in a line becomes one blank, and so do line ends."""
     page = _Page()
-    page.feed(html)
+    page.feed(_CUT_TAG.sub("", html))
     page.close()
     lines = [(x, t) for x in page.lines if (t := " ".join("".join(x.parts).split()))]
     if not lines:
