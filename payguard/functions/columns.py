@@ -98,12 +98,13 @@ def unit_hash(key, salt: str) -> Column:
 def plain_number_text(c) -> Column:
     """Decimal text of a number without exponent notation (``10000000.0``, ``1504.73``)."""
     x = _col(c)
-    dec = x.cast("decimal(38,18)").cast("string")
+    dec = x.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), r"\.$", ".0")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))
         .when(x == float("inf"), F.lit("Infinity"))
         .when(x == float("-inf"), F.lit("-Infinity"))
+        .when(F.abs(x) >= 1e15, F.format_string("%.1f", x))
         .otherwise(trimmed)
     )

@@ -15,12 +15,12 @@ def distinct_transactions(df: DataFrame, columns: list[str] | None = None, key:
 
     Only ``columns`` (plus the key) are carried through the shuffle, so a report that
     needs two columns shuffles two columns. Copies are identical, so which copy
-    survives does not matter.
+    survives does not matter, and comparing whole rows lets Spark aggregate by hash.
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def dedupe_with_copies(df: DataFrame, key: str = "txn_id") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -157,8 +158,17 @@ def standardize(df: DataFrame, stats) -> DataFrame:
     return df.withColumns({c: (F.col(c).cast("double") - F.lit(m)) / F.lit(s) for _, c, m, s in stats})
 
 
-def fit_logistic(train: DataFrame, weight_col: str = "classWeight", max_iter: int = 1000, tol: float = 1e-10):
-    """Balanced L2 logistic regression with C = 1 on already standardised features.
+def standardizer(stats) -> SQLTransformer:
+    """Pipeline stage that adds each feature's standardised copy, ``z_<feature>``."""
+    scaled = ", ".join(f"(CAST(`{c}` AS DOUBLE) - CAST('{m!r}' AS DOUBLE)) / CAST('{s!r}' AS DOUBLE) AS `z_{c}`" for _, c, m, s in stats)
+    return SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+
+
+def fit_logistic(train: DataFrame, weight_col: str = "classWeight", max_iter: int = 1000, tol: float = 1e-10, stats=None):
+    """Balanced L2 logistic regression with C = 1 on standardised features.
+
+    ``train`` holds standardised features already, unless ``stats`` (means and scales) are given;
+    then they are part of the fitted pipeline, which takes and scores plain features.
 
     The objective sum_i w_i * logloss_i + |b|^2 / 2 equals MLlib's
     (1 / sum w) * sum_i w_i * logloss_i + regParam / 2 * |b|^2 with regParam = 1 / sum w.
@@ -169,8 +179,12 @@ def fit_logistic(train: DataFrame, weight_col: str = "classWeight", max_iter: in
         labelCol="label", featuresCol="features", weightCol=weight_col, regParam=1.0 / float(total_w),
         elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
     )
-    pipe = Pipeline(stages=[feat.assembler("keep"), lr])
-    return pipe.fit(train)
+    if stats is None:
+        stages = [feat.assembler("keep"), lr]
+    else:
+        columns = [f"z_{c}" for _, c, _, _ in stats]
+        stages = [standardizer(stats), VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep"), lr]
+    return Pipeline(stages=stages).fit(train)
 
 
 def logistic_coefficients(model: PipelineModel):
@@ -210,7 +224,7 @@ def fit_platt(scored: DataFrame, label: str = "label", score_col: str = "score")
     doubled = base.select(
         "m", F.inline(F.array(F.struct(F.lit(1.0).alias("y"), F.col("t").alias("w")), F.struct(F.lit(0.0).alias("y"), (1 - F.col("t")).alias("w"))))
     ).where(F.col("w") > 0)
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
     assembled = VectorAssembler(inputCols=["m"], outputCol="mv").transform(doubled)
     lr = LogisticRegression(labelCol="y", featuresCol="mv", weightCol="w", regParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12)

@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payguard.session import checkpointed
+
 DEFAULT_BUCKETS = None
 MAX_BUCKETS = 1 << 15
 
@@ -43,6 +45,29 @@ def quantile_splits(df: DataFrame, col: str, buckets: int | None = DEFAULT_BUCKE
     return [-math.inf] + inner + [math.inf]
 
 
+def value_range(df: DataFrame, value_col: str, splits: list[float], out: str) -> DataFrame:
+    """Add ``out``: the number of the range between ``splits`` that a double column falls into."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=value_col, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def number_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, which may have any number of equal leading values.
+
+    Rows are range-partitioned on the whole order, so a single hot value spreads over tasks if the
+    later columns tell its rows apart. The partitions' sizes, one row each, give the offsets.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = checkpointed(df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id()))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    # One row per partition, so it may be broadcast.
+    return placed.join(F.broadcast(offsets), "__part").withColumn(out, F.col("__before") + within).drop("__part", "__before")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -75,7 +100,7 @@ def running_totals(
     if splits is None:
         splits = quantile_splits(df, order_col, buckets)
     x = df.withColumn("__rt_ord", F.col(order_col).cast("double"))
-    x = Bucketizer(splits=splits, inputCol="__rt_ord", outputCol="__bucket", handleInvalid="keep").transform(x).drop("__rt_ord")
+    x = value_range(x, "__rt_ord", splits, "__bucket").drop("__rt_ord")
 
     totals = x.groupBy(*group_cols, "__bucket").agg(*[F.sum(c).alias(f"__bt_{c}") for c in sum_cols])
     border = F.col("__bucket").desc() if descending else F.col("__bucket").asc()

@@ -67,10 +67,10 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 
 def long_values(df: DataFrame) -> DataFrame:
-    """(column, kind, num, str): one entry per input cell.
+    """(column, kind, num, whole, str): one entry per input cell.
 
-    Numbers and timestamps travel as doubles (timestamps as epoch microseconds), text
-    as itself; text forms for display are made only after counting.
+    Numbers and timestamps travel as doubles (timestamps as epoch microseconds), integers and
+    timestamps also as bigints, which keep large ids apart, and text as itself; text forms for display are made only after counting.
     """
     entries = []
     for f in df.schema.fields:
@@ -82,22 +82,24 @@ def long_values(df: DataFrame) -> DataFrame:
             num, s = F.unix_micros(c).cast("double"), F.lit(None).cast("string")
         else:
             num, s = F.lit(None).cast("double"), c.cast("string")
-        entries.append(F.struct(F.lit(f.name).alias("column"), F.lit(kind).alias("kind"), num.alias("num"), s.alias("str")))
+        whole = c.cast("long") if kind == "int" else F.unix_micros(c) if kind == "timestamp" else F.lit(None).cast("long")
+        cell = [F.lit(f.name).alias("column"), F.lit(kind).alias("kind"), num.alias("num"), whole.alias("whole"), s.alias("str")]
+        entries.append(F.struct(*cell))
     return df.select(F.inline(F.array(*entries)))
 
 
 def value_counts(df: DataFrame) -> DataFrame:
-    """(column, kind, num, str, count): rows per distinct value of each column, nulls included."""
-    return long_values(df).groupBy("column", "kind", "num", "str").agg(F.count(F.lit(1)).alias("count"))
+    """(column, kind, num, whole, str, count): rows per distinct value of each column, nulls included."""
+    return long_values(df).groupBy("column", "kind", "num", "whole", "str").agg(F.count(F.lit(1)).alias("count"))
 
 
 def value_text(kind="kind", num="num", s="str"):
     """Display text of a counted value: decimal for numbers, ISO 8601 for timestamps."""
     k = F.col(kind)
     return (
-        F.when(k == "int", F.col(num).cast("long").cast("string"))
+        F.when(k == "int", F.col("whole").cast("string"))
         .when(k == "double", plain_number_text(num))
-        .when(k == "timestamp", iso_timestamp_text(F.timestamp_micros(F.col(num).cast("long"))))
+        .when(k == "timestamp", iso_timestamp_text(F.timestamp_micros(F.col("whole"))))
         .otherwise(F.col(s))
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from payguard.functions.columns import fraud_probability
 from payguard.operators import curves
 from payguard.operators import evaluation as ev
+from payguard.session import checkpointed, work_dir
+from payguard.sources import files
 from payguard.sources.tables import read_predictions
 
 GROUP = ["model", "split"]
@@ -272,6 +274,13 @@ def metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the metrics of every model and split as CSV and JSON, and read the JSON back."""
+    metrics = checkpointed(metrics_by_split(spark, data_dir))
+    paths = files.store_metrics(metrics, output or work_dir(spark, "metrics"), "metrics")
+    return files.load_metrics(spark, paths["json"], metrics.schema)
+
+
 METRICS_BY_SPLIT_SQL = f"""
 WITH m AS (SELECT * FROM {_PRED_METRICS}), a AS ({_AREAS_SQL})
 SELECT m.model, m.split, m.n, m.positives, a.auroc, a.aupr, m.accuracy, m.weighted_precision, m.weighted_recall,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payguard.operators import curves, explore, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
-from payguard.plans.modelling import variant_report
+from payguard.plans.modelling import prediction_records, variant_report
 from payguard.schema import MONEY_COLUMNS, TRANSFERS_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources import files
@@ -51,11 +51,11 @@ def _forest_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def forest_job(spark: SparkSession, data_dir: str, tune: bool = False) -> DataFrame:
-    """Load, cap, derive, split, weight, train (optionally tune), evaluate and store.
+def forest_job(spark: SparkSession, data_dir: str, tune: bool = True) -> DataFrame:
+    """Load, cap, derive, split, weight, tune (unless told not to), train, evaluate and store.
 
-    Writes the split CSV folders, the model, the metrics (CSV and JSON) and the test
-    predictions; returns the metrics per split.
+    Writes the split CSV folders, the model, the metrics (CSV and JSON), the feature importances,
+    the curve points of every split and the test predictions; returns the metrics per split.
     """
     base = work_dir(spark, "forest_job")
     pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS))
@@ -70,12 +70,13 @@ def forest_job(spark: SparkSession, data_dir: str, tune: bool = False) -> DataFr
     model = models.fit_forest(train, params)
     models.save_model(model, join_path(base, "model"))
     scored = models.score(model, valid)
-    metrics = _forest_metrics(scored)
+    metrics = checkpointed(_forest_metrics(scored))
     files.store_metrics(metrics, base, "metrics")
-    test = scored.where(F.col("split") == "test").select(
-        "txn_id", "step", "typeIndex", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
-        F.col("label").alias("actual_isFraud"), F.col("prediction").alias("predicted_isFraud"), "probability",
-    )
+    importances = spark.createDataFrame(models.importances(model), "rank int, feature string, importance double")
+    importances.write.mode("overwrite").parquet(join_path(base, "feature_importances"))
+    curve = curves.curve_points(scored, ["split"], "label", "fraud_probability")
+    curve.write.mode("overwrite").parquet(join_path(base, "curve_points"))
+    test = prediction_records(scored.where(F.col("split") == "test"), "forest")
     test.write.mode("overwrite").parquet(join_path(base, "predictions"))
     return metrics
 
@@ -94,11 +95,10 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_splits(sampling.split_dataset(features.feature_table(pop)), splits_dir)
     data = checkpointed(features.fill_features(files.read_splits(spark, splits_dir)).where(F.col("label").isNotNull()))
     stats = models.standardization_stats(data.where(F.col("split") == "train"))
-    std = models.standardize(data, stats)
-    train = sampling.class_weights(std.where(F.col("split") == "train"), "label")
-    model = models.fit_logistic(train)
+    train = sampling.class_weights(data.where(F.col("split") == "train"), "label")
+    model = models.fit_logistic(train, stats=stats)
     models.save_model(model, join_path(base, "model"))
-    scored = models.score(model, std.where(F.col("split").isin("validation", "test"))).select(
+    scored = models.score(model, data.where(F.col("split").isin("validation", "test"))).select(
         "split", "label", "prediction", F.col("fraud_probability").alias("score")
     )
     scored = checkpointed(scored)
@@ -111,6 +111,7 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files.store_metrics(metrics, base, "metrics_baseline")
     report = variant_report(scored.where(F.col("split") == "validation"), scored.where(F.col("split") == "test"), spark)
+    report = checkpointed(report)
     report.write.mode("overwrite").option("header", True).csv(join_path(base, "variant_summary"))
     return report
 

@@ -14,7 +14,8 @@ from payguard.schema import FEATURE_COLUMNS, TRANSFERS_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources.tables import read_predictions, read_score_requests
 
-_FORESTS: dict = {}
+# Partitions that forests are trained in, whatever the session's settings.
+TRAINING_PARTITIONS = 64
 
 
 def modelling_features(spark: SparkSession, data_dir: str, cap: int = sampling.DEFAULT_CAP) -> DataFrame:
@@ -30,19 +31,17 @@ def weighted_training_rows(ft: DataFrame) -> DataFrame:
 
 
 def trained_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, DataFrame]:
-    """Fit (once per session and data folder) the forest with the chosen settings.
+    """Fit the forest with the chosen settings on the stored transactions.
 
-    Returns the model, the folder it was saved to, and the split feature table.
+    Returns the model, the folder it was saved to, and the split feature table. Rows are placed by
+    ``txn_id`` into a fixed number of sorted partitions first: bootstrap draws go by place, so the
+    same transactions and seed give the same trees on any cluster.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FORESTS:
-        # Checkpointed to the shared folder: training reads it more than once, and the
-        # scoring reports reuse it; a lost executor recomputes from here.
-        ft = checkpointed(modelling_features(spark, data_dir))
-        model = models.fit_forest(weighted_training_rows(ft))
-        path = models.save_model(model, join_path(work_dir(spark, "models"), "forest"))
-        _FORESTS[key] = (model, path, ft)
-    return _FORESTS[key]
+    ft = modelling_features(spark, data_dir)
+    # Training reads the table more than once, and a lost executor recomputes from here.
+    ft = checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id"))
+    model = models.fit_forest(weighted_training_rows(ft))
+    return model, models.save_model(model, join_path(work_dir(spark, "models"), "forest")), ft
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +66,28 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(models.importances(model), "rank int, feature string, importance double")
 
 
-def score_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the held-out test rows with the trained forest and overwrite the prediction table."""
-    model, _, ft = trained_forest(spark, data_dir)
-    test = ft.where(F.col("split") == "test")
-    scored = models.score(model, test)
-    table = output or join_path(work_dir(spark, "tables"), "predictions")
-    stored = scored.select(
-        "txn_id", *[c for c in FEATURE_COLUMNS if c not in ("errorBalanceOrig", "errorBalanceDest", "amountToBalanceRatio")],
-        F.col("label").alias("actual_isFraud"), F.col("prediction").alias("predicted_isFraud"), "probability",
+def prediction_records(scored: DataFrame, model: str) -> DataFrame:
+    """Scored feature rows in the form of the stored prediction table, stamped with the current time."""
+    copied = ["step", "typeIndex", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+    return scored.select(
+        "txn_id", F.lit(model).alias("model"), "split", *copied,
+        F.col("label").cast("int").alias("actual_isFraud"), F.col("prediction").alias("predicted_isFraud"), "probability",
+        F.current_timestamp().alias("scored_at"),
     )
-    stored.write.mode("overwrite").parquet(table)
+
+
+def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the stored prediction table with the forest's test predictions and read it back."""
+    model, _, ft = trained_forest(spark, data_dir)
+    table = output or join_path(work_dir(spark, "tables"), "predictions.parquet")
+    prediction_records(models.score(model, ft.where(F.col("split") == "test")), "forest").write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities and predicted class of the held-out test rows under the trained forest."""
+    model, _, ft = trained_forest(spark, data_dir)
+    scored = models.score(model, ft.where(F.col("split") == "test"))
     return scored.select("txn_id", "label", "raw_fraud", "probability", "prediction")
 
 

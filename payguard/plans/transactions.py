@@ -214,3 +214,41 @@ m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precis
                 CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c)
 SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m
 """
+
+
+def fraud_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that received fraud money: its senders and amounts, beside all they received.
+
+    Accounts are compared without surrounding blanks and with a to z in upper case. One aggregation,
+    partly done before the shuffle, so an account that receives a tenth of all rows is no hot spot.
+    """
+    small, large = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    account = lambda c: F.translate(F.trim(c), small, large)
+    txns = transactions(spark, data_dir, ["nameOrig", "nameDest", "amount", "isFraud", "step"])
+    rows = txns.select(account("nameDest").alias("account"), account("nameOrig").alias("sender"), "amount", "isFraud", "step")
+    fraud = F.col("isFraud") == 1
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    per = rows.groupBy("account").agg(
+        F.count_if(fraud).alias("n_frauds"),
+        F.count_distinct(F.when(fraud, F.col("sender"))).alias("n_senders"),
+        F.coalesce(F.sum(F.when(fraud, amount)), F.lit(0.0)).alias("fraud_amount"),
+        F.min(F.when(fraud, F.col("step"))).alias("first_step"),
+        F.max(F.when(fraud, F.col("step"))).alias("last_step"),
+        F.count(F.lit(1)).alias("n_received"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("received_amount"),
+    )
+    return per.where("n_frauds > 0")
+
+
+FRAUD_RECIPIENTS_SQL = f"""
+WITH t AS ({DISTINCT_TRANSFERS_SQL}),
+r AS (
+  SELECT translate(trim(nameDest, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS account,
+    translate(trim(nameOrig, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS sender,
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, isFraud, step
+  FROM t)
+SELECT account, count(*) FILTER (isFraud = 1) AS n_frauds, count(DISTINCT sender) FILTER (isFraud = 1) AS n_senders,
+  coalesce(sum(amount) FILTER (isFraud = 1), 0.0) AS fraud_amount, min(step) FILTER (isFraud = 1) AS first_step,
+  max(step) FILTER (isFraud = 1) AS last_step, count(*) AS n_received, coalesce(sum(amount), 0.0) AS received_amount
+FROM r GROUP BY account HAVING count(*) FILTER (isFraud = 1) > 0
+"""

@@ -59,20 +59,20 @@ def write_layout(df: DataFrame, path: str, files: int | None = None) -> None:
     """Store transactions for their access paths.
 
     Folders by ``isFraud`` and ``type`` (a filter on either reads only matching folders).
-    Rows are range-partitioned on (isFraud, type, step), so each file covers a narrow
-    step range and a step filter skips files by their min/max statistics; within each
-    file rows are sorted by amount, largest first.
+    Rows are range-partitioned on (isFraud, type, step, txn_id), so each file covers a narrow
+    step range, a busy hour is cut into several files, and a step filter skips files by their
+    min/max statistics; within each file rows are sorted by amount, largest first. The folders
+    are named by copies of the two columns, as a folder name cannot tell an empty text from null.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, "isFraud", "type", "step").sortWithinPartitions(
-        "isFraud", "type", F.col("amount").desc()
-    )
-    laid.write.mode("overwrite").partitionBy("isFraud", "type").parquet(path)
+    laid = df.repartitionByRange(n, "isFraud", "type", "step", "txn_id")
+    laid = laid.withColumns({"fraud": F.col("isFraud"), "kind": F.col("type")}).sortWithinPartitions("fraud", "kind", F.col("amount").desc())
+    laid.write.mode("overwrite").partitionBy("fraud", "kind").parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read the laid-out table with the declared schema (partition values keep their types)."""
+    """Read the laid-out table with the declared schema ; filters on ``fraud`` and ``kind`` would prune folders."""
     return spark.read.schema(TRANSFERS_SCHEMA).parquet(path).select(*TRANSFERS_COLUMNS)
 
 

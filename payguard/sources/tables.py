@@ -47,13 +47,18 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a file stream, from its earliest data.
+def stream_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a stored table as a stream, from its earliest data.
 
-    A file stream watches a folder, so the table's file is selected with a glob filter
-    inside its parent folder; new files that land there are picked up as new data.
+    A table stored as a folder of part files is watched itself, and files that land in it
+    later are new data. A table stored as one file is picked out of its folder by name. Any
+    other ``fmt`` (such as a message broker's) takes all it needs from ``options``.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    if fmt != "parquet":
+        return spark.readStream.format(fmt).options(**(options or {})).load()
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**(options or {}))
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payguard.operators.ordering import running_totals
+from payguard.operators.ordering import number_rows
 from payguard.schema import MONEY_COLUMNS, TRANSACTION_COLUMNS
 
 MESSAGE_FIELDS = TRANSACTION_COLUMNS + ["txn_id"]
@@ -23,10 +23,8 @@ def encode_message(cols: list[str] = MESSAGE_FIELDS) -> Column:
 
 
 def publish_order(df: DataFrame, step: str = "step", key: str = "txn_id") -> DataFrame:
-    """Number rows from 1 by step ascending (nulls first), then key: a distributed running count."""
-    x = df.withColumn("__ord", F.coalesce(F.col(step).cast("double"), F.lit(float("-inf")))).withColumn("__one", F.lit(1))
-    ranked = running_totals(x, [], "__ord", ["__one"], tie_cols=[key])
-    return ranked.withColumn("publish_order", F.col("cum___one").cast("long")).drop("__ord", "__one", "cum___one", "total___one")
+    """Number rows from 1 by step ascending (nulls first), then key, without one hour per task."""
+    return number_rows(df, [F.col(step).asc_nulls_first(), F.col(key)], "publish_order")
 
 
 def write_messages(messages: DataFrame, path: str | None = None, kafka_options: dict | None = None, topic: str | None = None) -> None:

@@ -19,16 +19,17 @@ from payguard.session import checkpointed
 
 HEADER = ",".join(TRANSACTION_COLUMNS)
 BYTE_ORDER_MARK = "﻿"
-# A comma separates fields only outside double quotes: an even number of quotes follows it.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: wholly in double quotes, or up to the next comma. One forward
+# scan, so long lines of quotes or commas cost no more than other text.
+FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""), "\r\\z", "")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line; a field wholly in double quotes loses them ("" becomes ")."""
-    parts = F.split(text, FIELD_SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1))
 
     def unquote(f):
         inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')

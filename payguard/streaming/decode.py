@@ -17,7 +17,11 @@ MESSAGE_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in TRANSACTION_FIELDS]
     + [T.StructField("txn_id", T.LongType(), True), T.StructField(CORRUPT, T.StringType(), True)]
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT}
+# An object or array inside the payload's object that holds no further one.
+INNERMOST = r"(?<=[:,\[])\s*(\{[^{}]*\}|\[[^\[\]{}]*\])"
+NESTING = 4
 NUMERIC_MEMBERS = INT_FIELDS + MONEY_COLUMNS + ["txn_id"]
 
 
@@ -40,6 +44,13 @@ def _non_string_valued(name: str, text: Column) -> Column:
     return text.rlike(_member(name) + r'(?!null\b)[^"\s]')
 
 
+def _top_level(text: Column) -> Column:
+    """The payload with nested objects and arrays replaced by a number, up to ``NESTING`` deep."""
+    for _ in range(NESTING):
+        text = F.regexp_replace(text, INNERMOST, "0")
+    return text
+
+
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the eleven transaction fields, ``txn_id``, ``payload`` and ``corrupt_record``.
 
@@ -51,7 +62,9 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     text = payload_text(value)
     d = df.withColumn("payload", text)
     d = d.withColumn("__j", F.from_json("payload", MESSAGE_SCHEMA, JSON_OPTIONS))
-    d = d.withColumn("__obj", F.from_json("payload", "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull())
+    # Read as the one element of an array, so that text after the object is noticed.
+    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", STRICT)
+    d = d.withColumn("__obj", F.coalesce(F.size(one) == 1, F.lit(False)) & F.coalesce(F.get(one, 0).isNotNull(), F.lit(False)))
     p = F.col("payload")
     # Spark's reader accepts a quoted "NaN" for a double and any token for a string;
     # both are type errors here. The cheap combined test runs first, the per-field ones
@@ -59,17 +72,23 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     any_bad = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + '"') | p.rlike(
         _member("(" + "|".join(TEXT_FIELDS) + ")") + r'(?!null\b)[^"\s]'
     )
-    d = d.withColumn("__any_bad", F.coalesce(any_bad, F.lit(False)))
+    d = d.withColumn("__top", F.when(any_bad, _top_level(p)))
+    p = F.col("__top")
+    still = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + '"') | p.rlike(
+        _member("(" + "|".join(TEXT_FIELDS) + ")") + r'(?!null\b)[^"\s]'
+    )
+    d = d.withColumn("__any_bad", F.coalesce(still, F.lit(False)))
     fields = {}
     for c in NUMERIC_MEMBERS:
         fields[c] = F.when(F.col("__any_bad") & _string_valued(c, p), F.lit(None)).otherwise(F.col(f"__j.{c}"))
     for c in TEXT_FIELDS:
         fields[c] = F.when(F.col("__any_bad") & _non_string_valued(c, p), F.lit(None)).otherwise(F.col(f"__j.{c}"))
-    d = d.withColumns({c: fields[c].cast(MESSAGE_SCHEMA[c].dataType) for c in TRANSACTION_COLUMNS + ["txn_id"]})
+    d = d.withColumns({c: F.when(F.col("__obj"), fields[c]).cast(MESSAGE_SCHEMA[c].dataType) for c in TRANSACTION_COLUMNS + ["txn_id"]})
+    p = F.col("payload")
     corrupt = F.when(p.isNotNull() & (F.col(f"__j.{CORRUPT}").isNotNull() | ~F.col("__obj") | F.col("__any_bad")), p)
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_payload"))
         .when(~F.col("__obj"), F.lit("not_object"))
         .when(F.col(f"__j.{CORRUPT}").isNotNull() | F.col("__any_bad"), F.lit("wrong_type"))
     )
-    return d.withColumn("corrupt_record", corrupt).withColumn("reason", reason).drop("__j", "__obj", "__any_bad")
+    return d.withColumn("corrupt_record", corrupt).withColumn("reason", reason).drop("__j", "__obj", "__any_bad", "__top")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from payguard.plans import ingest, transactions
 from payguard.sources import files, uploads
+from payguard.sources.tables import stream_table
+from payguard.sources.topic import publish_order
 from payguard.streaming.decode import decode
 from tests.conftest import sf_dir
 
@@ -137,3 +139,53 @@ def test_decode_rules(spark):
     assert nul.corrupt_record is None and nul.reason == "null_payload"
     bad = spark.createDataFrame([(0, bytearray(b'{"type":"a\xffb"}'))], "offset long, value binary")
     assert decode(bad).first().type == "a�b"
+
+
+def test_long_junk_lines_are_rejected_quickly(spark):
+    # Made-up junk: nothing but quotes, and nothing but commas.
+    rows = [("a.csv", 2, '"' * 20_000), ("a.csv", 3, "," * 20_000), ("a.csv", 4, "1,DEBIT,1,C7,1,0,C8,0,1,0,0\r\r")]
+    accepted, rejected = uploads.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert accepted.count() == 0
+    assert [r.reason for r in rejected.orderBy("line_no").collect()] == ["field_count", "field_count", "bad_value"]
+
+
+# Made-up payloads: (text, corrupt?, step).
+PAYLOADS = [
+    ('{"step":1} junk', True, None),
+    ('{"step":1}{"step":2}', True, None),
+    ("{'step':1}", True, None),
+    ("[1]", True, None),
+    ("5", True, None),
+    ('{"step":5,"memo":{"step":"x","list":[{"type":1}]}}', False, 5),
+    ('{"step":"5"}', True, None),
+    ('{"type":7,"step":6}', True, 6),
+    ("{}", False, None),
+]
+
+
+def test_only_single_objects_and_their_own_members_count(spark):
+    rows = [(i, p.encode()) for i, (p, _, _) in enumerate(PAYLOADS)]
+    got = decode(spark.createDataFrame(rows, "offset int, value binary")).orderBy("offset").collect()
+    assert [(r.corrupt_record is not None, r.step) for r in got] == [(bad, step) for _, bad, step in PAYLOADS]
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    source = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "txn_messages.parquet"))
+    folder, out = _fresh(), _fresh()
+    source.repartition(3).write.parquet(os.path.join(folder, "txn_messages.parquet"))
+
+    def run():
+        stream = stream_table(spark, folder, "txn_messages").writeStream.format("parquet").trigger(availableNow=True)
+        stream.option("checkpointLocation", os.path.join(out, "log")).start(os.path.join(out, "rows")).awaitTermination()
+        return spark.read.parquet(os.path.join(out, "rows")).count()
+
+    assert run() == source.count()
+    source.limit(5).coalesce(1).write.mode("append").parquet(os.path.join(folder, "txn_messages.parquet"))
+    assert run() == source.count() + 5
+
+
+def test_one_busy_hour_is_numbered_by_several_tasks(spark):
+    rows = spark.range(2000).select(F.lit(7).alias("step"), "id").withColumnRenamed("id", "txn_id")
+    got = publish_order(rows, "step", "txn_id")
+    assert {r.txn_id + 1: r.publish_order for r in got.collect()} == {i: i for i in range(1, 2001)}
+    assert got.select(F.spark_partition_id()).distinct().count() > 1

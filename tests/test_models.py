@@ -1,6 +1,7 @@
 """Model invariants, persistence, the logistic objective and the streaming scorer."""
 
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from payguard.operators import models
-from payguard.plans import modelling, streams
+from payguard.plans import evaluation, modelling, streams
+from payguard.schema import FEATURE_COLUMNS
+from payguard.sources import files
 from payguard.sources.tables import stream_table
 from payguard.streaming import jobs
 from tests.conftest import sf_dir
@@ -102,3 +105,42 @@ def test_quarantine_reasons(spark):
     rows = streams.corrupt_messages(spark, sf_dir("sf0.01")).collect()
     assert rows and {r.reason for r in rows} <= {"null_payload", "not_object", "wrong_type"}
     assert all((r.payload is None) == (r.reason == "null_payload") for r in rows)
+
+
+def test_forest_does_not_depend_on_partitions(spark):
+    shapes = []
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for n in (5, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            shapes.append([t.toDebugString for t in modelling.trained_forest(spark, sf_dir("sf0.001"))[0].stages[-1].trees])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [re.sub("uid=[^,]*", "", t) for t in shapes[0]] == [re.sub("uid=[^,]*", "", t) for t in shapes[1]]
+
+
+def test_stored_predictions_replace_older_ones_and_feed_reports(spark):
+    folder = tempfile.mkdtemp(prefix="payguard-table-")
+    table = os.path.join(folder, "predictions.parquet")
+    spark.range(3).write.parquet(table)
+    got = modelling.write_predictions(spark, sf_dir("sf0.01"), table)
+    kept = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "predictions.parquet"))
+    assert dict(got.dtypes) == dict(kept.dtypes) and got.select("model", "split", "scored_at").distinct().count() == 1
+    assert [(r.model, r.split, r.n) for r in evaluation.metrics_by_split(spark, folder).collect()] == [("forest", "test", got.count())]
+
+
+def test_logistic_pipeline_scores_plain_features(spark):
+    rng = np.random.default_rng(1)
+    rows = [tuple(float(v) for v in rng.normal(3, 5, len(FEATURE_COLUMNS))) for _ in range(200)]
+    df = spark.createDataFrame([(*r, int(r[1] > 3), 1.0) for r in rows], [*FEATURE_COLUMNS, "label", "classWeight"])
+    stats = models.standardization_stats(df)
+    plain, scaled = models.fit_logistic(df, stats=stats), models.fit_logistic(models.standardize(df, stats))
+    path = models.save_model(plain, os.path.join(tempfile.mkdtemp(prefix="payguard-model-"), "logistic"))
+    p = lambda m, d: [r.fraud_probability for r in models.score(m, d).collect()]
+    assert np.allclose(p(models.load_model(path), df), p(scaled, models.standardize(df, stats)), atol=1e-9)
+
+
+def test_metrics_never_stored_read_as_none(spark):
+    assert files.load_metrics(spark, os.path.join(tempfile.mkdtemp(), "absent"), "n long") is None

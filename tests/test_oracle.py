@@ -50,6 +50,8 @@ CASES = {
     "profile_table": (profiling.profile_table, profiling.PROFILE_TABLE_SQL),
     "profile_columns": (profiling.profile_columns, profiling.PROFILE_COLUMNS_SQL),
     "profile_top_values": (profiling.profile_top_values, profiling.PROFILE_TOP_VALUES_SQL),
+    "fraud_recipients": (transactions.fraud_recipients, transactions.FRAUD_RECIPIENTS_SQL),
+    "store_metrics": (evaluation.store_metrics, evaluation.METRICS_BY_SPLIT_SQL),
     "layout_transactions": (ingest.layout_transactions, ingest.LAYOUT_TRANSACTIONS_SQL),
 }
 

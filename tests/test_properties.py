@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.operators import curves, explore, ordering, sampling
+from payguard.operators import curves, explore, ordering, profile, sampling
 from payguard.plans import evaluation, profiling, transactions
 from tests.conftest import sf_dir
 
@@ -107,3 +107,15 @@ def test_curves_do_not_depend_on_buckets(spark):
     a1 = curves.curve_areas(curves.curve_points(df, ["g"], buckets=2), ["g"]).first()
     a2 = curves.curve_areas(curves.curve_points(df, ["g"], buckets=64), ["g"]).first()
     assert a1.auroc == pytest.approx(a2.auroc, abs=1e-12) and a1.aupr == pytest.approx(a2.aupr, abs=1e-12)
+
+
+def test_profiles_keep_large_numbers_apart(spark):
+    rows = [(2**53, 1e21), (2**53 + 1, 1.5), (2**53 + 1, 1.5)]
+    df = spark.createDataFrame(rows, "id long, amount double")
+    assert {r["column"]: r.n_distinct for r in profile.profile_columns(df).collect()} == {"id": 2, "amount": 2}
+    assert {r.value for r in profile.top_values(df).collect()} == {str(2**53), str(2**53 + 1), "1.5", "1000000000000000000000.0"}
+
+
+def test_reports_on_scores_that_are_all_missing(spark):
+    none = spark.createDataFrame([("a", 1, None)], "split string, label int, score double")
+    assert curves.curve_areas(curves.curve_points(none, ["split"]), ["split"]).collect() is not None
