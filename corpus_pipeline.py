@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payguard.llm.boilerplate import drop_boilerplate_lines
 from payguard.llm.near_text import near_duplicate_texts
-from payguard.llm.packing import pack, word_ids
+from payguard.llm.packing import pack, word_encoder
 from payguard.llm.quality import statistics
 from payguard.llm.reports import GOOD_FROM, quality_model
 from payguard.llm.storage import read_corpus, stored
@@ -38,7 +38,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, dealt into training sequences."""
-    return pack(docs.select("doc_id", word_ids(spark, "text").alias("ids")))
+    return pack(docs, word_encoder(spark))
 
 
 STAGES = [

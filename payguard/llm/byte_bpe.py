@@ -28,7 +28,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # Runs that the split pattern never joins: an optional blank with the word after it, or white space.
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SPLIT = regex.compile(SPLIT_PATTERN.replace(r"\s", f"[{_SPACE}]").replace(r"[^[" + _SPACE + "]", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]"))
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 250_000
 
 
 class PerfectHash:

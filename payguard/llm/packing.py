@@ -11,22 +11,22 @@ import heapq
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 # Sequences tried for a whole fit before a document is cut.
 FITS_TRIED = 8
 END_ID = 1
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 TEXTS_PER_PASS = 512
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -79,22 +79,23 @@ def _word_ids(content: str) -> _WordIds:
     return _WordIds(content)
 
 
-def word_ids(spark: SparkSession, text: Column | str, tokenizer_path: str | None = None) -> Column:
-    """Token ids of a text followed by the end id, packed as little-endian unsigned 32-bit integers.
+def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[pa.Array], list[bytes]]:
+    """Function from texts to token ids, packed as little-endian unsigned 32-bit integers.
 
+    Every text's ids are followed by the end id; null and empty texts give just that.
     ``tokenizer_path`` names a tokenizer file whose words never join across white space; the
-    driver reads and broadcasts it. Null and empty texts give just the end id.
+    driver reads and broadcasts it.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         content = spark.sparkContext.broadcast(f.read())
 
-    def run(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> list[bytes]:
         t, end, out = _word_ids(content.value), np.array([END_ID], "<u4").tobytes(), []
         for at in range(0, len(texts), TEXTS_PER_PASS):
             out += t.encode([x or "" for x in texts.slice(at, TEXTS_PER_PASS).to_pylist()], end)
-        return pa.array(out, pa.binary())
+        return out
 
-    return F.arrow_udf(run, "binary")(text)
+    return encode
 
 
 def _capacities(tokens: int, size: int) -> list[int]:
@@ -134,8 +135,17 @@ def assign(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, i
     return pieces
 
 
-def pack(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pack documents of packed 32-bit ids into sequences of at most ``size`` tokens.
+def pack(
+    docs: DataFrame,
+    encode: Callable[[pa.Array], list[bytes]] = pa.Array.to_pylist,
+    id_col: str = "doc_id",
+    content_col: str = "text",
+    size: int = SEQUENCE_TOKENS,
+) -> DataFrame:
+    """Pack documents into sequences of at most ``size`` tokens.
+
+    ``encode`` turns the content column into packed 32-bit ids, in the tasks that pack them; without
+    it, the column holds such ids already.
 
     One row per piece: (doc_id, start, length, ids, doc_tokens, sequence_id, offset), where ``start``
     counts the document's tokens before the piece and ``offset`` those before it in its sequence.
@@ -163,16 +173,17 @@ def pack(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", size: in
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0), batch.column(1)):
-                ids = ids.as_py()
-                if ids:
-                    held.append((doc_id.as_py(), ids))
-                    tokens += len(ids) // 4
+            for at in range(0, len(batch), TEXTS_PER_PASS):
+                part = batch.slice(at, TEXTS_PER_PASS)
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
+                    if ids:
+                        held.append((doc_id, ids))
+                        tokens += len(ids) // 4
                 if tokens >= GROUP_TOKENS:
                     yield packed()
                     held, tokens = [], 0
         if held:
             yield packed()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).alias("ids"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(content_col).alias("content"))
     return rows.mapInArrow(run, _PIECES)

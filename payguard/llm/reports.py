@@ -9,7 +9,7 @@ from payguard.llm.boilerplate import drop_boilerplate_lines
 from payguard.llm.byte_bpe import ByteBpe
 from payguard.llm.near_text import near_duplicate_texts
 from payguard.llm.near_vectors import near_duplicate_vectors
-from payguard.llm.packing import pack, word_ids
+from payguard.llm.packing import pack, word_encoder
 from payguard.llm.page_text import extract_text
 from payguard.llm.quality import QualityModel, fit_quality, statistics
 from payguard.llm.storage import read_corpus
@@ -73,5 +73,5 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the packed training sequences, with a checksum of each piece's ids."""
     docs = read_corpus(spark, data_dir, "documents")
-    pieces = pack(docs.select("doc_id", word_ids(spark, "text").alias("ids")))
+    pieces = pack(docs, word_encoder(spark))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

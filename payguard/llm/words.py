@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 
 
 class _Known(dict):

@@ -129,7 +129,7 @@ def test_packing_keeps_every_token_without_padding(spark, corpus):
 
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs, texts = corpus
-    pieces = packing.pack(docs.select("doc_id", packing.word_ids(spark, "text").alias("ids"))).collect()
+    pieces = packing.pack(docs, packing.word_encoder(spark)).collect()
     found, used = {i: b"" for i in texts}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == len(found[p.doc_id]) // 4 and len(p.ids) == 4 * p.length
