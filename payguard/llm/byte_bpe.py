@@ -13,7 +13,6 @@ import base64
 import heapq
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from payguard.llm.memory import remembered
+
 # How the published ranks split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -133,7 +134,6 @@ class _Remembered(dict):
         return value
 
 
-@lru_cache(2)
 def _tokenizer(content: bytes, id_bytes: int) -> Tokenizer:
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, content.splitlines())}
     return Tokenizer(ranks, id_bytes)
@@ -157,7 +157,7 @@ class ByteBpe:
         content, width = self._content, self.id_bytes
 
         def run(texts: pa.Array) -> pa.Array:
-            t = _tokenizer(content.value, width)
+            t = remembered(("byte bpe", width, content.value), lambda: _tokenizer(content.value, width))
             return pa.array([t.encode(x.as_py() or "") for x in texts], pa.binary())
 
         return F.arrow_udf(run, "binary")(text)
@@ -167,7 +167,7 @@ class ByteBpe:
         content, width = self._content, self.id_bytes
 
         def run(packed: pa.Array) -> pa.Array:
-            t = _tokenizer(content.value, width)
+            t = remembered(("byte bpe", width, content.value), lambda: _tokenizer(content.value, width))
             return pa.array([t.decode(x.as_py() or b"") for x in packed], pa.binary())
 
         return F.arrow_udf(run, "binary")(ids)

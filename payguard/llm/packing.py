@@ -12,7 +12,6 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payguard.llm.memory import remembered
+
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
 GROUP_TOKENS = 2_000_000
@@ -74,11 +75,6 @@ class _WordIds:
         return {w: get(a) + get(b) for w, (a, b) in split.items()}
 
 
-@lru_cache(1)
-def _word_ids(content: str) -> _WordIds:
-    return _WordIds(content)
-
-
 def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[pa.Array], list[bytes]]:
     """Function from texts to token ids, packed as little-endian unsigned 32-bit integers.
 
@@ -90,7 +86,8 @@ def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Call
         content = spark.sparkContext.broadcast(f.read())
 
     def encode(texts: pa.Array) -> list[bytes]:
-        t, end, out = _word_ids(content.value), np.array([END_ID], "<u4").tobytes(), []
+        t = remembered(("word ids", content.value), lambda: _WordIds(content.value))
+        end, out = np.array([END_ID], "<u4").tobytes(), []
         for at in range(0, len(texts), TEXTS_PER_PASS):
             out += t.encode([x or "" for x in texts.slice(at, TEXTS_PER_PASS).to_pylist()], end)
         return out

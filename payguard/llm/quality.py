@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payguard.llm.memory import remembered
 from payguard.llm.storage import stored
 
 # At most this many labelled rows are learnt from, chosen by a hash of the id.
@@ -66,6 +67,7 @@ def statistics(text: Column | str) -> Column:
     """``STATISTICS`` of a text column as a struct of doubles; null counts as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
+        remembered("statistics", dict)  # frees what other operators held
         values = np.array([text_statistics(t.as_py() or "") for t in texts], np.float64).reshape(-1, len(STATISTICS))
         return pa.StructArray.from_arrays([pa.array(values[:, i]) for i in range(len(STATISTICS))], names=list(STATISTICS))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from payguard.llm.memory import remembered
+
 MAX_REMEMBERED = 250_000
 
 
@@ -18,12 +20,9 @@ class _Known(dict):
         return h
 
 
-_known = _Known()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word."""
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(remembered("word hashes", _Known).__getitem__, words), np.uint64, len(words))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
