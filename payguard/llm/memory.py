@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 _held: dict = {}
 
 
@@ -15,5 +17,11 @@ def remembered(key, make: Callable):
     """
     if key not in _held:
         _held.clear()
+        give_back()
         _held[key] = make()
     return _held[key]
+
+
+def give_back() -> None:
+    """Return to the system what Arrow keeps of batches that are done with, about 100 MB a worker."""
+    pa.default_memory_pool().release_unused()

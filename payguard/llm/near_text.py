@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payguard.llm.links import Labels, bucket_links, comparison_blocks, connected_components
+from payguard.llm.memory import give_back
 from payguard.llm.storage import stored
 from payguard.llm.words import mix, word_hashes
 
@@ -117,6 +118,7 @@ def _sign_texts(texts: pa.Array) -> pa.Array:
         if size > WORDS_PER_PASS:
             flush()
     flush()
+    give_back()
     return pa.StructArray.from_arrays(
         [
             pa.array(n, pa.int64()),
@@ -161,6 +163,7 @@ def _confirm(group: pa.Table) -> pa.Table:
         linked = others[100 * common >= LINK_PERCENT * (sizes[others] + sizes[x] - common)]
         if len(linked):
             labels.merge(x, linked)
+    give_back()
     return pa.table({"a": nodes, "b": nodes[labels.of]})
 
 

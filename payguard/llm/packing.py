@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm.memory import remembered
+from payguard.llm.memory import give_back, remembered
 
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
@@ -179,6 +179,7 @@ def pack(
                 if tokens >= GROUP_TOKENS:
                     yield packed()
                     held, tokens = [], 0
+                    give_back()
         if held:
             yield packed()
 
