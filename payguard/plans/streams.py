@@ -34,14 +34,33 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the topic with the saved forest, appending each micro-batch to the prediction sink."""
+def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows that the live scorer appends to its sink, with a forest trained on the stored transactions."""
     _, model_path, _ = trained_forest(spark, data_dir)
     base = work_dir(spark, "streams", "scoring")
     sink, ckpt = join_path(base, "sink"), join_path(base, "checkpoint")
     jobs.start_scoring(stream_table(spark, data_dir, "txn_messages"), model_path, sink, ckpt).awaitTermination()
-    out = spark.read.parquet(sink)
-    return out.select(
+    return spark.read.parquet(sink)
+
+
+def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic with the saved forest, appending each micro-batch to the prediction sink."""
+    return scored_stream(spark, data_dir).select(
         "partition", "offset", "txn_id", *TRANSACTION_COLUMNS, "prediction", "probability",
     )
 
+
+def stream_ingest_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Load the topic into a table of typed transactions, each once, and quarantine unreadable messages.
+
+    ``fmt`` and ``options`` choose another stream source, such as a message broker.
+    """
+    base = work_dir(spark, "streams", "ingest")
+    messages = stream_table(spark, data_dir, "txn_messages", fmt, options)
+    running = [
+        start(messages, join_path(base, name), join_path(base, f"{name}-checkpoint"))
+        for name, start in (("transactions", jobs.start_ingest), ("quarantine", jobs.start_quarantine))
+    ]
+    for query in running:
+        query.awaitTermination()
+    return spark.read.parquet(join_path(base, "transactions"))

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payguard.operators import features, models
-from payguard.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS
+from payguard.schema import FEATURE_COLUMNS, MONEY_COLUMNS, TRANSACTION_COLUMNS
 from payguard.session import join_path
 from payguard.streaming.decode import decode
 
 
-
 def stream_features(messages: DataFrame) -> DataFrame:
     """Decode each message, derive the eleven features from decoded values and zero-fill them."""
     d = decode(messages)
@@ -43,7 +42,7 @@ def score_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
     ft = features.fill_features(features.derive_features(d))
     scored = models.score(model, ft)
     return scored.select(
-        "partition", "offset", "txn_id",
+        "partition", "offset", "timestamp", "txn_id",
         *[F.col(f"__raw_{c}").alias(c) if c in _SHARED else F.col(c) for c in TRANSACTION_COLUMNS],
         "prediction", "probability", "corrupt_record",
     )
@@ -97,8 +96,17 @@ def start_features(messages: DataFrame, sink_path: str, checkpoint: str, availab
     return w.start(sink_path)
 
 
-def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def start_ingest(messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every readable transaction once, however often and however late it is sent again.
+
+    Messages equal in all decoded fields are one transaction. Those fields are the query's state and
+    never expire, as a repeat may come at any time; for long-lived topics use Spark's RocksDB state
+    store, which keeps them on disk.
+    """
+    fields = ["txn_id", *TRANSACTION_COLUMNS]
+    d = decode(messages).where(F.col("reason").isNull()).select(*fields)
+    # Adding zero turns -0.0 into the equal 0.0, as state is compared by its bytes.
+    d = d.withColumns({c: F.col(c) + F.lit(0.0) for c in MONEY_COLUMNS}).dropDuplicates(fields)
+    w = d.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start(sink_path)
