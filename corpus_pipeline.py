@@ -17,6 +17,9 @@ from payguard.llm.quality import statistics
 from payguard.llm.reports import GOOD_FROM, quality_model
 from payguard.llm.storage import read_corpus, stored
 
+# Documents that share this much of their wording, in hundredths, are copies of which one is enough.
+COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from the stored labels, accepts."""
@@ -32,7 +35,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates; documents without a partner stay."""
-    surplus = stored(near_duplicate_texts(docs).where("not kept").select("doc_id"), "surplus-documents")
+    surplus = stored(near_duplicate_texts(docs, link_percent=COPY_PERCENT).where("not kept").select("doc_id"), "surplus-documents")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 

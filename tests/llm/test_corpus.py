@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from payguard.llm import boilerplate, chat, fingerprints, links, near_text, near_vectors, packing, quality, token_files
 from payguard.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from payguard.llm.page_text import extract_text, main_text
@@ -61,6 +62,21 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in texts}
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    rng = random.Random(8)
+    rows = []
+    for pair, changed in enumerate([18, 20, 22, 24] * 5):
+        # Of 204 words, 200 shingles; other words at the end take as many shingles from the union's common part.
+        base = words(rng, 204).split()
+        other = base[:-changed] + words(rng, changed).split()
+        rows += [(2 * pair, " ".join(base), "s", ""), (2 * pair + 1, " ".join(other), "s", "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()}
+    copies = {2 * p + 1 for p, changed in enumerate([18, 20, 22, 24] * 5) if 100 * (200 - changed) >= 80 * (200 + changed)}
+    assert len(copies) == 15 and kept == set(range(40)) - copies
+    assert (near_text.band_count(85), near_text.band_count(80)) == (24, 38)
+
+
 def test_near_duplicates_of_few_and_odd_rows(spark):
     rows = [(None, "a b c d e f", "s", ""), (3, "a b c d e f", None, ""), (3, "a b c d e f", None, ""), (1, "A b c d e f", "s", "")]
     got = near_text.near_duplicate_texts(spark.createDataFrame(rows, DOCS)).collect()
