@@ -15,12 +15,35 @@ from payguard.llm.storage import stored
 MAX_PAGE_SHARE = 0.08
 # ...if at least this many pages carry them, as on a tiny site any line has a large share.
 MIN_PAGES = 5
+# So many lines are drawn from a page, long ones more often, to see whether most of its text is copied.
+DRAWN_LINES = 16
+# A page counts as so many units, shared among its near copies; whole numbers add up alike in any order.
+PAGE_UNITS = 1_000_000_000
 
 
 def _line_key(line):
     return F.xxhash64(F.trim(line))
 
 
+def _near_copies(pages: DataFrame) -> DataFrame:
+    """(__page, __copies) of the pages that hold most of their text in common with others of their site.
+
+    Each draw takes the line of least rank, so two pages draw the same one as often as the share of
+    text that they have in common. ``__copies`` pages or more drew the same in most of the draws.
+    """
+
+    def drawn(i):
+        rank = lambda x: -F.log((F.shiftrightunsigned(F.xxhash64(x["key"], i), 11) + 1) / F.lit(2.0**53)) / x["size"]
+        least = F.array_min(F.transform("__lines", lambda x: F.struct(rank(x).alias("rank"), x["key"].alias("key"))))
+        return F.xxhash64("__host", i, least["key"])
+
+    draws = F.transform(F.sequence(F.lit(1), F.lit(DRAWN_LINES)), drawn)
+    each = pages.where(F.size("__lines") > 0).select("__page", F.explode(draws).alias("__drawn"))
+    alike = each.groupBy("__drawn").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    most = F.get(F.sort_array(F.collect_list("__n"), asc=False), F.lit(DRAWN_LINES // 2))
+    return each.join(alike, "__drawn").groupBy("__page").agg(most.alias("__copies")).where("__copies is not null")
+
+
 def drop_boilerplate_lines(
     docs: DataFrame,
     host_col: str = "source",
@@ -31,10 +54,11 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """``docs`` with its text freed of site boilerplate, and the number of lines dropped.
 
-    Pages of a site with equal text count as one page, so that copies of a document do not turn its
-    own lines into boilerplate. Blank lines stay. A null site is a site of its own; null texts stay
-    null, and a text of boilerplate alone becomes empty. A column already named ``dropped_col`` is
-    replaced; with None none is added.
+    Pages of a site with equal text count as one page, and so do pages that have most of their text in
+    common, so that copies of a document do not turn its own lines into boilerplate. On a site whose
+    pages are nearly all boilerplate, nothing tells them from copies, and it may stay. Blank lines stay.
+    A null site is a site of its own; null texts stay null, and a text of boilerplate alone becomes
+    empty. A column already named ``dropped_col`` is replaced; with None none is added.
 
     A site can have at most (lines per page / ``max_share``) boilerplate lines, so the list joined
     back to its pages is short. Everything counted is pre-aggregated per task; only 64-bit line
@@ -42,12 +66,17 @@ def drop_boilerplate_lines(
     """
     host, text = F.col(host_col), F.col(text_col)
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
+    keyed = F.transform(lines, lambda x: F.struct(_line_key(x).alias("key"), F.length(F.trim(x)).alias("size")))
     pages = docs.where(text.isNotNull()).select(
-        host.alias("__host"), F.xxhash64(text).alias("__page"), F.array_distinct(F.transform(lines, _line_key)).alias("__lines")
+        host.alias("__host"), F.xxhash64(host, text).alias("__page"), F.array_distinct(keyed).alias("__lines")
     )
-    pages = stored(pages.dropDuplicates(["__host", "__page"]).drop("__page"), "page-lines")
-    totals = pages.groupBy("__host").agg(F.count(F.lit(1)).alias("__pages"))
-    carried = pages.select("__host", F.explode("__lines").alias("__line")).groupBy("__host", "__line").agg(F.count(F.lit(1)).alias("__n"))
+    pages = stored(pages.dropDuplicates(["__host", "__page"]), "page-lines")
+    copies = stored(_near_copies(pages), "near-copies")
+    units = F.ceil(PAGE_UNITS / F.coalesce("__copies", F.lit(1)))
+    pages = pages.join(copies, "__page", "left").select("__host", "__lines.key", units.alias("__units"))
+    totals = pages.groupBy("__host").agg((F.sum("__units") / PAGE_UNITS).alias("__pages"))
+    carried = pages.select("__host", "__units", F.explode("key").alias("__line")).groupBy("__host", "__line")
+    carried = carried.agg((F.sum("__units") / PAGE_UNITS).alias("__n"))
     same = F.col("c.__host").eqNullSafe(F.col("t.__host"))
     repeated = (
         carried.where(F.col("__n") >= min_pages).alias("c").join(totals.alias("t"), same)

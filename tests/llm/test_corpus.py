@@ -181,6 +181,18 @@ def test_boilerplate_is_judged_by_site(spark):
     assert boilerplate.drop_boilerplate_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_copies_of_an_article_are_not_boilerplate(spark):
+    rng = random.Random(6)
+    article, menu = [words(rng, 12) for _ in range(12)], "Home | About"
+    rows = []
+    for i in range(90):
+        # Every third page is the article with one line of its own.
+        lines = [*article[: i % 12], words(rng, 12), *article[i % 12 + 1 :]] if i % 3 == 0 else [words(rng, 12) for _ in range(12)]
+        rows.append((i, "\n".join([menu, *lines]), "s", "c"))
+    got = {r.doc_id: r for r in boilerplate.drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i].text == text.removeprefix(menu + "\n") and got[i].n_dropped == 1 for i, text, _, _ in rows)
+
+
 def test_quality_rules_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     make = lambda good: words(rng, 60) + "." if good else " ".join(w.upper() + "!!" for w in words(rng, 60).split())
