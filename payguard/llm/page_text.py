@@ -2,7 +2,8 @@
 
 The standard library's parser streams a page's tags and text, which are gathered into lines, one per
 block element. Parts that never hold the article (menus, footers, forms and the like) are left out by
-their tags and class names. The ratio of text to tags per line, smoothed with a Gaussian, is then
+their tags. Parts whose class or id speaks of such things are left out too, unless they turn out to be
+wrapped around the article. The ratio of text to tags per line, smoothed with a Gaussian, is then
 split into a low and a high cluster; the high lines show which container of the page is the article,
 and its lines are the main text, short ones included.
 """
@@ -30,22 +31,24 @@ SKIPPED_TAGS = frozenset(
     "head nav footer aside form script style noscript template button select textarea iframe svg object canvas dialog menu".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-# Words in a class or id that mark a part as something other than the article.
+# Words in a class or id that mark a part as something other than the article, or as its wrapper.
 SKIPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent"
     " gdpr notice sidebar widget menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus share sharing"
     " social related recommended newsletter subscribe subscription popup modal overlay footer masthead pagination".split()
 )
+# Readers may write more than the author, so most of the text is no sign that these hold the article.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Line:
-    __slots__ = ("path", "parts", "tags", "heading")
+    __slots__ = ("path", "parts", "tags", "heading", "marks")
 
-    def __init__(self, path: tuple[int, ...], heading: bool):
-        self.path, self.parts, self.tags, self.heading = path, [], 1, heading
+    def __init__(self, path: tuple[int, ...], heading: bool, marks: tuple[int, ...]):
+        self.path, self.parts, self.tags, self.heading, self.marks = path, [], 1, heading, marks
 
 
 class _Page(HTMLParser):
@@ -59,6 +62,12 @@ class _Page(HTMLParser):
         self.tag_of = {}
         self.lines: list[_Line] = []
         self.line = None
+        # Marked parts around the current place, where each begins in ``open``, and the words that marked it.
+        self.marks: tuple[int, ...] = ()
+        self.marked_from: list[int] = []
+        self.mark_names: list[set[str]] = []
+        # Tag and marks of the elements that hold whole articles.
+        self.articles: list[tuple[str, tuple[int, ...]]] = []
 
     def _skips(self, tag: str, attrs: list) -> bool:
         if tag in SKIPPED_TAGS or (tag == "header" and "article" not in self.open and "main" not in self.open):
@@ -66,10 +75,18 @@ class _Page(HTMLParser):
         if tag in ("html", "body", "article", "main"):
             return False
         values = {k: v or "" for k, v in attrs}
-        if "hidden" in values or values.get("role", "").lower() in SKIPPED_ROLES:
-            return True
-        names = _NAME_WORDS.findall(values.get("class", "") + " " + values.get("id", ""))
-        return any(n.lower() in SKIPPED_NAMES for n in names)
+        return "hidden" in values or values.get("role", "").lower() in SKIPPED_ROLES
+
+    def _mark(self, tag: str, attrs: list) -> None:
+        """Note an element that holds an article, or a part that is named like something else."""
+        words = _NAME_WORDS.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id")))
+        names = {w.lower() for w in words} & SKIPPED_NAMES
+        if tag == "main" or (tag == "article" and not names):
+            self.articles.append((tag, self.marks))
+        elif names and tag not in ("html", "body", "article"):
+            self.marks, self.line = (*self.marks, len(self.mark_names)), None
+            self.marked_from.append(len(self.open) - 1)
+            self.mark_names.append(names)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -86,6 +103,7 @@ class _Page(HTMLParser):
             self.skipped_from, self.line = len(self.open) - 1, None
         if self.skipped_from is not None:
             return
+        self._mark(tag, attrs)
         if tag in CONTAINERS:
             self.tag_of[len(self.tag_of)] = tag
             self.path = (*self.path, len(self.tag_of) - 1)
@@ -105,6 +123,9 @@ class _Page(HTMLParser):
             if at > self.skipped_from:
                 return
             gone, self.skipped_from = gone[: self.skipped_from - at], None
+        while self.marked_from and self.marked_from[-1] >= at:
+            self.marked_from.pop()
+            self.marks, self.line = self.marks[:-1], None
         closed = sum(t in CONTAINERS for t in gone)
         self.path = self.path[: len(self.path) - closed]
         if any(t not in INLINE for t in gone):
@@ -115,7 +136,7 @@ class _Page(HTMLParser):
             return
         if self.line is None:
             heading = any(t in ("h1", "h2") for t in self.open[-3:])
-            self.line = _Line(self.path, heading)
+            self.line = _Line(self.path, heading, self.marks)
             self.lines.append(self.line)
         self.line.parts.append(data)
 
@@ -134,17 +155,49 @@ def _high_cluster(values: np.ndarray) -> np.ndarray:
     return upper
 
 
+def _high_lines(lines: list[tuple[_Line, str]]) -> set[_Line]:
+    """Lines with much text for their tags."""
+    ratio = np.array([len(t) / x.tags for x, t in lines])
+    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, mode="valid")
+    return {x for (x, _), c in zip(lines, _high_cluster(smooth)) if c}
+
+
+def _without_marked(page: _Page, lines: list[tuple[_Line, str]]) -> list[tuple[_Line, str]]:
+    """Lines outside marked parts, and inside those that are wrapped around the article."""
+    wrappers: set[int] = set()
+    for tag in ("main", "article"):
+        around = [marks for t, marks in page.articles if t == tag]
+        # Of several articles, those in the fewest marked parts count; others are teasers in a side part.
+        fewest = min(map(len, around), default=0)
+        wrappers.update(m for marks in around if len(marks) == fewest for m in marks)
+    kept = lambda x: wrappers.issuperset(x.marks)
+    if all(kept(x) for x, _ in lines):
+        return lines
+    high = _high_lines(lines)
+    # Less text than in any one of the high lines is no article.
+    least = min(len(t) for x, t in lines if x in high)
+    outside = [(x, len(t)) for x, t in lines if kept(x)]
+    inside = lambda x: any(page.tag_of[c] in ("article", "main") for c in x.path)
+    in_article = sum(n for x, n in outside if inside(x))
+    if in_article < least:
+        # Where an article element has text, however short, parts beside it are not the article.
+        for mark in {m for x in high if inside(x) or not in_article for m in x.marks}:
+            most = 2 * sum(mark in x.marks for x in high) > len(high)
+            if most and (sum(n for _, n in outside) < least or not page.mark_names[mark] & COMMENT_NAMES):
+                wrappers.add(mark)
+    return [(x, t) for x, t in lines if kept(x)]
+
+
 def main_text(html: str) -> str:
     """Main text of one page: white space in a line becomes one blank, and so do line ends."""
     page = _Page()
     page.feed(_CUT_TAG.sub("", html))
     page.close()
     lines = [(x, t) for x in page.lines if (t := " ".join("".join(x.parts).split()))]
+    lines = _without_marked(page, lines)
     if not lines:
         return ""
-    ratio = np.array([len(t) / x.tags for x, t in lines])
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, mode="valid")
-    chosen = [x for (x, _), c in zip(lines, _high_cluster(smooth)) if c]
+    chosen = _high_lines(lines)
 
     # The smallest container around all chosen lines, unless going deeper parts them from a heading.
     around: tuple[int, ...] = ()

@@ -221,6 +221,19 @@ def test_page_text(spark):
     assert main_text("plain <i>te</i>xt") == "plain text"
 
 
+def test_page_text_inside_wrappers_named_after_side_parts():
+    story = "<p>A good deal of text that makes up the story.</p><p>Then there is some more of it to read.</p>"
+    side = '<div class="sidebar"><p>Other stories</p><article><p>A teaser of another story.</p></article></div>'
+    want = "A good deal of text that makes up the story. Then there is some more of it to read."
+    assert main_text(f'<div class="content-sidebar-wrap"><main>{story}</main>{side}</div>') == want
+    assert main_text(f'<body><div class="has-sidebar"><article>{story}</article>{side}</div></body>') == want
+    assert main_text(f'<body><p>Home</p><div class="has-sidebar"><div>{story}</div></div></body>') == want
+    comments = '<div id="comments">' + "<p>A reader has a very long opinion about this story.</p>" * 9 + "</div>"
+    assert main_text(f"<body><div>{story}</div>{comments}</body>") == want
+    assert main_text(f'<div class="ad">{story}</div><article><h1>Short</h1></article>') == "Short"
+    assert main_text(f'<main><div class="has-sidebar"><div>{story}</div></div></main>') == want
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some say what looks like the template's own marks.
     marks = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\| <\\\\|x <|n|>", None, "", "plain " * 30, "é漢\n"]
