@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,19 +29,18 @@ _READ = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
 
 
-def escape(text: str) -> str:
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+def escape(text: Column) -> Column:
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
-def format_turn(role: str, text: str) -> tuple[str, int, int]:
-    """A turn in the template, and where its escaped text starts and ends there."""
-    head = START + escape(role).replace("\n", "<|n|>") + "\n"
-    body = escape(text)
-    return head + body + END, len(head), len(head) + len(body)
+def format_turn(role: Column, text: Column) -> tuple[Column, Column]:
+    """The two parts of a turn in the template: what stands before its text, and the rest."""
+    head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit("<|n|>")), F.lit("\n"))
+    return head, F.concat(escape(text), F.lit(END))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -82,13 +81,14 @@ class _Window:
 
 
 def format_conversations(
-    turns: DataFrame, token_count: Column, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS
+    turns: DataFrame, token_count: Callable[[Column], Column], window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS
 ) -> DataFrame:
     """Windows of the conversations in ``turns`` (conv_id, turn, role, text), in order.
 
     One row per window: (conv_id, window, text, loss, repeated_turns, n_tokens). ``loss`` lists the
     stretches of ``text`` to learn, in code points; ``repeated_turns`` counts the masked turns it
-    begins with. ``token_count`` is the number of tokens of a turn's text. A window stays within
+    begins with. ``token_count`` gives the number of tokens of a text column; it
+    is asked about whole turns in the template, marks and role included. A window stays within
     ``window_tokens`` unless a single new turn with the system turn exceeds it; turns are never cut.
 
     Null roles and texts count as empty; rows with a null ``conv_id`` form one conversation. Turns of
@@ -107,12 +107,12 @@ def format_conversations(
         window = None
         for batch in batches:
             done = []
-            for conv_id, role, text, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, role, head, rest, tokens in zip(*(c.to_pylist() for c in batch.columns)):
                 if window is None or window.conv_id != conv_id:
                     if window:
                         done.append(window.row())
                     window = _Window(conv_id)
-                turn = (role, *format_turn(role, text), tokens)
+                turn = (role, head + rest, len(head), len(head) + len(rest) - len(END), tokens)
                 if len(window.turns) > window.repeated and window.tokens + tokens > window_tokens:
                     done.append(window.row())
                     window.restart(history_tokens)
@@ -129,11 +129,11 @@ def format_conversations(
             yield pa.RecordBatch.from_pylist([window.row()], schema=schema)
 
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
-    rows = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", text("role").alias("role"), text("text").alias("text"), token_count.alias("tokens")
-    )
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens")).mapInArrow(run, _WINDOWS)
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", text("role").alias("role"), text("text").alias("text"))
+    head, rest = format_turn(F.col("role"), F.col("text"))
+    counted = rows.withColumn("tokens", token_count(F.concat(head, rest)).cast("long"))
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.select("conv_id", "role", head.alias("head"), rest.alias("rest"), "tokens").mapInArrow(run, _WINDOWS)
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -243,7 +243,7 @@ def test_chat_windows_read_back(spark):
             role = "system" if turn == 0 and rng.random() < 0.5 else ["user", "assistant"][turn % 2]
             rows.append((conv, turn, role, rng.choice(marks), "x"))
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, window string")
-    windows = chat.format_conversations(turns, F.length(F.coalesce("text", F.lit(""))) + 4, 120, 60)
+    windows = chat.format_conversations(turns, F.length, 120, 60)
     assert windows.where("repeated_turns > 0").count() > 0
     got = {r.conv_id: r for r in chat.read_back(windows).collect()}
     for conv in {r[0] for r in rows}:
@@ -253,3 +253,14 @@ def test_chat_windows_read_back(spark):
         assert r.n_turns == len(said) and r.loss_chars == len(learnt)
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{t}\n" for a, t in said).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+
+
+def test_chat_windows_of_short_turns_stay_within_the_budget(spark):
+    # Made-up turns: one conversation of short ones, one of empty ones.
+    rows = [(c, t, ["user", "assistant"][t % 2], "ok <|" if c else "") for c in range(2) for t in range(60)]
+    encode = ByteBpe(spark).encode
+    count = lambda text: F.octet_length(encode(text)) / 4
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    windows = chat.format_conversations(turns, count, 256, 64).withColumn("again", count(F.col("text"))).collect()
+    assert {w.conv_id for w in windows if w.window > 2} == {0, 1}
+    assert all(w.again == w.n_tokens <= 256 for w in windows)
