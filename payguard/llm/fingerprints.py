@@ -1,11 +1,11 @@
 """Fingerprints that add up: a document's is the sum of its paragraphs'.
 
 Each paragraph (the text between line breaks) is hashed to a wide vector; a document's fingerprint
-is their sum, lane by lane, modulo 2^64 or 2^16. The order of paragraphs does not matter, and a
+is their sum, lane by lane, modulo 2^64 or 2^32. The order of paragraphs does not matter, and a
 paragraph is inserted or deleted by adding or subtracting its own fingerprint.
 
 The vector has two parts. Eight 64-bit lanes hashed from the whole paragraph tell whether two
-documents hold the same paragraphs. 256 16-bit lanes hold the paragraph's three-word sequences, each
+documents hold the same paragraphs. 256 32-bit lanes hold the paragraph's three-word sequences, each
 adding one or minus one to a lane; the angle between two such parts estimates how much of their
 wording two documents share, with a standard error of about 0.06.
 """
@@ -41,13 +41,13 @@ def fingerprint_bytes(text: bytes) -> bytes:
     one[place < 1], two[place < 2] = 0, 0
     g = mix(h + one * np.uint64(0x9E3779B97F4A7C15) + two * np.uint64(0xC2B2AE3D27D4EB4F))
     both = np.bincount((g % np.uint64(2 * LIKENESS_LANES)).astype(np.int64), minlength=2 * LIKENESS_LANES)
-    return exact.tobytes() + (both[:LIKENESS_LANES] - both[LIKENESS_LANES:]).astype(np.int16).tobytes()
+    return exact.tobytes() + (both[:LIKENESS_LANES] - both[LIKENESS_LANES:]).astype(np.int32).tobytes()
 
 
 def _lanes(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"".join(prints.to_pylist()), np.uint8).reshape(len(prints), -1)
     exact, rest = np.ascontiguousarray(data[:, :EXACT_BYTES]), np.ascontiguousarray(data[:, EXACT_BYTES:])
-    return exact.view(np.uint64), rest.view(np.int16)
+    return exact.view(np.uint64), rest.view(np.int32)
 
 
 def _packed(exact: np.ndarray, rest: np.ndarray) -> pa.Array:

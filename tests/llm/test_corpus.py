@@ -170,6 +170,12 @@ def test_fingerprints_add_up(spark):
     assert fingerprints.fingerprint_bytes(b"a\nb") == fingerprints.fingerprint_bytes(b"b\na") != fingerprints.fingerprint_bytes(b"a\nc")
 
 
+def test_fingerprints_of_long_repetitive_texts_stay_alike(spark):
+    f = fingerprints.fingerprint
+    texts = spark.createDataFrame([("a " * 40_000, "a " * 20_000)], "a string, b string")
+    assert texts.select(fingerprints.likeness(f("a"), f("b"))).first()[0] > 0.99
+
+
 def test_boilerplate_is_judged_by_site(spark):
     menu = "Home | About"
     rows = [(i, f"{menu}\n\nstory {i} of s\nend {i}", "s", "c") for i in range(20)]
