@@ -22,6 +22,8 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **ST
 # An object or array inside the payload's object that holds no further one.
 INNERMOST = r"(?<=[:,\[])\s*(\{[^{}]*\}|\[[^\[\]{}]*\])"
 NESTING = 4
+# Tokens that money fields may hold but that are no JSON numbers.
+NOT_NUMBERS = r"(?<=[:,\[\s])[-+]?(NaN|INF|Infinity)\b"
 NUMERIC_MEMBERS = INT_FIELDS + MONEY_COLUMNS + ["txn_id"]
 
 
@@ -45,10 +47,23 @@ def _non_string_valued(name: str, text: Column) -> Column:
 
 
 def _top_level(text: Column) -> Column:
-    """The payload with nested objects and arrays replaced by a number, up to ``NESTING`` deep."""
+    """The payload with nested objects and arrays replaced by a number; deeper than ``NESTING``, its fields' types."""
+    flat = text
     for _ in range(NESTING):
-        text = F.regexp_replace(text, INNERMOST, "0")
-    return text
+        flat = F.regexp_replace(flat, INNERMOST, "0")
+    return F.when(flat.rlike(INNERMOST), F.coalesce(_field_types(text), flat)).otherwise(flat)
+
+
+def _field_types(text: Column) -> Column:
+    """The payload's own fields, each with a text, a number or null in place of its value; null if it can't be parsed."""
+    parsed = F.try_parse_json(F.regexp_replace(text, NOT_NUMBERS, "0"))
+
+    def member(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        value = F.when(kind == "STRING", F.lit('""')).when(kind == "VOID", F.lit("null")).when(kind.isNotNull(), F.lit("0"))
+        return F.concat(F.lit(f'"{name}":'), value)
+
+    return F.when(parsed.isNotNull(), F.concat_ws(",", *map(member, NUMERIC_MEMBERS + TEXT_FIELDS)))
 
 
 def decode(df: DataFrame, value: str = "value") -> DataFrame:

@@ -189,3 +189,12 @@ def test_one_busy_hour_is_numbered_by_several_tasks(spark):
     got = publish_order(rows, "step", "txn_id")
     assert {r.txn_id + 1: r.publish_order for r in got.collect()} == {i: i for i in range(1, 2001)}
     assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_decode_ignores_members_at_any_depth(spark):
+    # Messages made up for the test.
+    deep = '{"a":' * 9 + '{"step":"text","type":5}' + "}" * 9
+    rows = [(0, f'{{"step":3,"type":"CASH_OUT","amount":NaN,"more":{deep}}}'), (1, f'{{"step":3,"type":7,"more":{deep}}}')]
+    good, bad = decode(spark.createDataFrame(rows, "offset int, value string")).orderBy("offset").collect()
+    assert (good.step, good.type, good.corrupt_record) == (3, "CASH_OUT", None)
+    assert (bad.step, bad.type, bad.reason) == (3, None, "wrong_type")
