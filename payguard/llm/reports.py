@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from payguard.llm.boilerplate import drop_boilerplate_lines
 from payguard.llm.byte_bpe import ByteBpe
+from payguard.llm.contamination import find_contamination
+from payguard.llm.lexical_search import index_documents, search
 from payguard.llm.near_text import near_duplicate_texts
 from payguard.llm.near_vectors import near_duplicate_vectors
 from payguard.llm.packing import pack, word_encoder
@@ -75,3 +77,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     pieces = pack(docs, word_encoder(spark))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in passages of the benchmark, with a digest of the items concerned."""
+    found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the wording of each benchmark item best."""
+    return search(index_documents(read_corpus(spark, data_dir, "documents")), read_corpus(spark, data_dir, "benchmark"))

@@ -9,6 +9,9 @@ from payguard.llm.memory import remembered
 
 MAX_REMEMBERED = 250_000
 
+# ASCII letters in lower case, digits, and all bytes of other characters stay; the rest separates words.
+_PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in (ord(chr(b).lower()) if b < 128 else b for b in range(256)))
+
 
 class _Known(dict):
     """Hashes of the words met early; later ones are hashed anew each time."""
@@ -20,6 +23,11 @@ class _Known(dict):
         return h
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text: runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
+    return (text or b"").translate(_PLAIN).split()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word."""
     return np.fromiter(map(remembered("word hashes", _Known).__getitem__, words), np.uint64, len(words))
