@@ -52,6 +52,19 @@ def value_range(df: DataFrame, value_col: str, splits: list[float], out: str) ->
     return Bucketizer(splits=splits, inputCol=value_col, outputCol=out, handleInvalid="keep").transform(df)
 
 
+def interleaved(x: Column, y: Column, bits: int) -> Column:
+    """Place on the Z-order curve of a cell in a grid of ``2^bits`` columns and rows.
+
+    Neighbouring places are mostly neighbouring cells, so a run of them covers little of either axis.
+    """
+    place = F.lit(0).cast("long")
+    for i in range(bits):
+        for shift, axis in enumerate((x, y)):
+            bit = F.shiftright(axis, i).bitwiseAND(F.lit(1)).cast("long")
+            place = place.bitwiseOR(F.shiftleft(bit, 2 * i + shift))
+    return place
+
+
 def number_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which may have any number of equal leading values.
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from payguard.functions.columns import is_missing
+from payguard.operators.ordering import interleaved, quantile_splits, value_range
 from payguard.schema import FEATURE_TABLE_SCHEMA, TRANSFERS_COLUMNS, TRANSFERS_SCHEMA
 from payguard.session import join_path
 
@@ -55,25 +60,39 @@ def read_splits(spark: SparkSession, base: str, names=SPLIT_NAMES) -> DataFrame:
     return out
 
 
+# Written before each type in its folder's name, as a folder name can't tell an empty text from null.
+KIND = "is "
+
+
 def write_layout(df: DataFrame, path: str, files: int | None = None) -> None:
     """Store transactions for their access paths.
 
-    Folders by ``isFraud`` and ``type`` (a filter on either reads only matching folders).
-    Rows are range-partitioned on (isFraud, type, step, txn_id), so each file covers a narrow
-    step range, a busy hour is cut into several files, and a step filter skips files by their
-    min/max statistics; within each file rows are sorted by amount, largest first. The folders
-    are named by copies of the two columns, as a folder name cannot tell an empty text from null.
+    There is a folder for each ``isFraud`` and ``type``, so a filter on either reads only matching
+    ones. Inside a folder, files follow a Z-order curve over ``step`` and ``amount``: each covers a
+    narrow range of both, and a filter on either skips most files by their statistics. A busy hour is
+    cut into several files. Rows without an amount have files of their own, as a NaN voids a file's
+    statistics. Within each file rows are sorted by amount, largest first.
     """
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, "isFraud", "type", "step", "txn_id")
-    laid = laid.withColumns({"fraud": F.col("isFraud"), "kind": F.col("type")}).sortWithinPartitions("fraud", "kind", F.col("amount").desc())
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both orders are cut into this many powers of two, four times as many cells as there are files.
+    bits = max(1, math.ceil(math.log2(n) / 2) + 1)
+    laid = df.withColumns({"fraud": F.col("isFraud"), "kind": F.concat(F.lit(KIND), "type")})
+    cells = []
+    for column in ("step", "amount"):
+        splits = quantile_splits(df, column, 1 << bits)
+        laid = value_range(laid.withColumn("__v", F.col(column).cast("double")), "__v", splits, f"__{column}").drop("__v")
+        cells.append(F.coalesce(F.least(F.col(f"__{column}").cast("int"), F.lit((1 << bits) - 1)), F.lit(0)))
+    laid = laid.repartitionByRange(n, "fraud", "kind", is_missing("amount"), interleaved(*cells, bits), "step", "txn_id")
+    laid = laid.drop("isFraud", "type", "__step", "__amount").sortWithinPartitions("fraud", "kind", F.col("amount").desc())
     laid.write.mode("overwrite").partitionBy("fraud", "kind").parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read the laid-out table with the declared schema ; filters on ``fraud`` and ``kind`` would prune folders."""
-    return spark.read.schema(TRANSFERS_SCHEMA).parquet(path).select(*TRANSFERS_COLUMNS)
+    """Read the laid-out table; filters on ``isFraud`` and ``type`` read only the folders that match."""
+    stored = [f for f in TRANSFERS_SCHEMA if f.name not in ("isFraud", "type")]
+    schema = StructType([*stored, StructField("fraud", IntegerType()), StructField("kind", StringType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.withColumns({"isFraud": F.col("fraud"), "type": F.substr("kind", F.lit(len(KIND) + 1))}).select(*TRANSFERS_COLUMNS)
 
 
 def store_metrics(df: DataFrame, base: str, name: str) -> dict:
@@ -93,4 +112,3 @@ def load_metrics(spark: SparkSession, path: str, schema) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return None
         raise
-

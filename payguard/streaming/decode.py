@@ -24,6 +24,8 @@ INNERMOST = r"(?<=[:,\[])\s*(\{[^{}]*\}|\[[^\[\]{}]*\])"
 NESTING = 4
 # Tokens that money fields may hold but that are no JSON numbers.
 NOT_NUMBERS = r"(?<=[:,\[\s])[-+]?(NaN|INF|Infinity)\b"
+# What a number field may not start with: a text, or an infinite number.
+NO_NUMBER = r'("|[-+]?INF\b|[-+]?Infinity\b)'
 NUMERIC_MEMBERS = INT_FIELDS + MONEY_COLUMNS + ["txn_id"]
 
 
@@ -37,8 +39,8 @@ def _member(name: str) -> str:
     return rf'(?<!\\)"{name}"\s*:\s*'
 
 
-def _string_valued(name: str, text: Column) -> Column:
-    return text.rlike(_member(name) + '"')
+def _not_number_valued(name: str, text: Column) -> Column:
+    return text.rlike(_member(name) + NO_NUMBER)
 
 
 def _non_string_valued(name: str, text: Column) -> Column:
@@ -77,25 +79,28 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     text = payload_text(value)
     d = df.withColumn("payload", text)
     d = d.withColumn("__j", F.from_json("payload", MESSAGE_SCHEMA, JSON_OPTIONS))
-    # Read as the one element of an array, so that text after the object is noticed.
+    # Read as the one element of an array and as the one member of an object, so that text after the
+    # payload's object is noticed: a bracket that ends one of them early is wrong in the other.
     one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", STRICT)
-    d = d.withColumn("__obj", F.coalesce(F.size(one) == 1, F.lit(False)) & F.coalesce(F.get(one, 0).isNotNull(), F.lit(False)))
+    member = F.from_json(F.concat(F.lit('{"m":'), "payload", F.lit("}")), f"m map<string,string>, {CORRUPT} string", JSON_OPTIONS)
+    alone = (F.size(one) == 1) & F.get(one, 0).isNotNull() & member["m"].isNotNull() & member[CORRUPT].isNull()
+    d = d.withColumn("__obj", F.coalesce(alone, F.lit(False)))
     p = F.col("payload")
     # Spark's reader accepts a quoted "NaN" for a double and any token for a string;
     # both are type errors here. The cheap combined test runs first, the per-field ones
     # only on messages where it fires.
-    any_bad = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + '"') | p.rlike(
+    any_bad = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + NO_NUMBER) | p.rlike(
         _member("(" + "|".join(TEXT_FIELDS) + ")") + r'(?!null\b)[^"\s]'
     )
     d = d.withColumn("__top", F.when(any_bad, _top_level(p)))
     p = F.col("__top")
-    still = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + '"') | p.rlike(
+    still = p.rlike(_member("(" + "|".join(NUMERIC_MEMBERS) + ")") + NO_NUMBER) | p.rlike(
         _member("(" + "|".join(TEXT_FIELDS) + ")") + r'(?!null\b)[^"\s]'
     )
     d = d.withColumn("__any_bad", F.coalesce(still, F.lit(False)))
     fields = {}
     for c in NUMERIC_MEMBERS:
-        fields[c] = F.when(F.col("__any_bad") & _string_valued(c, p), F.lit(None)).otherwise(F.col(f"__j.{c}"))
+        fields[c] = F.when(F.col("__any_bad") & _not_number_valued(c, p), F.lit(None)).otherwise(F.col(f"__j.{c}"))
     for c in TEXT_FIELDS:
         fields[c] = F.when(F.col("__any_bad") & _non_string_valued(c, p), F.lit(None)).otherwise(F.col(f"__j.{c}"))
     d = d.withColumns({c: F.when(F.col("__obj"), fields[c]).cast(MESSAGE_SCHEMA[c].dataType) for c in TRANSACTION_COLUMNS + ["txn_id"]})

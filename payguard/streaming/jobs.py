@@ -3,7 +3,8 @@
 Each job is a stateless map over messages (no watermark or state is needed: a late
 message is scored like any other). Delivery is exactly-once into files: the file sink
 commits through its own log, and the ``foreachBatch`` sink overwrites a folder named by
-the micro-batch id, so a batch replayed after a failure replaces its earlier output.
+the micro-batch id, so a batch replayed after a failure replaces its earlier output. Connectors
+that can only append get each message once through a ledger of their batches.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from payguard.operators import features, models
 from payguard.schema import FEATURE_COLUMNS, MONEY_COLUMNS, TRANSACTION_COLUMNS
 from payguard.session import join_path
 from payguard.streaming.decode import decode
+from payguard.streaming.delivery import start_delivery
+
+# Formats whose output is a folder that a replayed batch can overwrite.
+FILE_FORMATS = ("parquet", "json", "orc", "csv")
 
 
 def stream_features(messages: DataFrame) -> DataFrame:
@@ -59,20 +64,25 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start the scoring stream: load the model once, append each non-empty micro-batch.
 
-    ``sink_format`` other than a file format (for example a database connector) is
-    written with ``foreachBatch``; file formats overwrite a per-batch folder so a
-    replayed batch never duplicates rows.
+    File formats overwrite a folder per batch, so a replayed batch replaces its earlier output. Any
+    other ``sink_format`` is a connector, such as a database's, that can append and read with
+    ``sink_options``; it gets each message once, as :mod:`payguard.streaming.delivery` describes.
     """
     model = models.load_model(model_path)
     scored = score_stream(messages, model)
+    options = sink_options or {}
+    if sink_format not in FILE_FORMATS:
+        spark = messages.sparkSession
+        return start_delivery(
+            scored,
+            lambda rows: rows.write.mode("append").format(sink_format).options(**options).save(),
+            lambda: spark.read.format(sink_format).options(**options).load(),
+            checkpoint, available_now,
+        )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if sink_format in ("parquet", "json", "orc", "csv"):
-            batch.write.mode("overwrite").format(sink_format).options(**(sink_options or {})).save(join_path(sink_path, f"batch_id={batch_id}"))
-        else:
-            batch.write.mode("append").format(sink_format).options(**(sink_options or {})).save()
+        if not batch.isEmpty():
+            batch.write.mode("overwrite").format(sink_format).options(**options).save(join_path(sink_path, f"batch_id={batch_id}"))
 
     w = scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w

@@ -4,6 +4,7 @@ import math
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,13 +49,41 @@ def test_layout_round_trip_and_pruning(spark):
     d = sf_dir("odd")
     path = os.path.join(_fresh(), "layout")
     src = spark.read.parquet(os.path.join(d, "transfers.parquet"))
+    src = src.union(src.limit(1).withColumn("type", F.lit("")).select(*src.columns))
     files.write_layout(src, path)
     back = files.read_layout(spark, path)
     def key(r):
         return tuple((repr(v) if not (isinstance(v, float) and math.isnan(v)) else "nan") for v in r)
     assert sorted(map(key, src.collect())) == sorted(map(key, back.collect()))
-    plan = back.where((F.col("isFraud") == 1) & (F.col("type") == "TRANSFER") & (F.col("step") > 500))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "PushedFilters" in plan and "step" in plan
+    for condition, folders in ((F.col("isFraud") == 1, "fraud=1"), (F.col("type") == "TRANSFER", "kind=is%20TRANSFER"), (F.col("type") == "", "kind=is%20")):
+        found = back.where(condition)
+        files_read = _scanned_files(found)
+        assert files_read and all(folders in f.split("/") for f in files_read), condition
+
+
+def _scanned_files(df):
+    """Files that the scan of a query lists after pruning folders."""
+    scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    found = scan.selectedPartitions().toPartitionArray()
+    return [f.filePath().toString() for f in found]
+
+
+def test_narrow_ranges_of_step_or_amount_skip_files(spark):
+    path = os.path.join(_fresh(), "layout")
+    files.write_layout(spark.read.parquet(os.path.join(sf_dir("sf0.1"), "transfers.parquet")), path, files=64)
+    ranges = {"step": [], "amount": []}
+    for folder, _, names in os.walk(os.path.join(path, "fraud=0", "kind=is PAYMENT")):
+        for name in names:
+            if name.endswith(".parquet"):
+                groups = pq.ParquetFile(os.path.join(folder, name)).metadata
+                for i in range(groups.num_row_groups):
+                    columns = [groups.row_group(i).column(c) for c in range(groups.num_columns)]
+                    for c in columns:
+                        if c.path_in_schema in ranges and c.statistics.has_min_max:
+                            ranges[c.path_in_schema].append((c.statistics.min, c.statistics.max))
+    for column, (low, high) in {"step": (300, 310), "amount": (5000.0, 5100.0)}.items():
+        met = [a <= high and b >= low for a, b in ranges[column]]
+        assert len(met) >= 10 and 0 < sum(met) <= len(met) / 2, (column, sum(met), len(met))
 
 
 UPLOAD = [
@@ -160,6 +189,14 @@ PAYLOADS = [
     ('{"step":"5"}', True, None),
     ('{"type":7,"step":6}', True, 6),
     ("{}", False, None),
+    # The last line of an array that was split by lines, and objects with brackets after them.
+    ('{"step":1,"amount":2.5}]', True, None),
+    ('{"step":1}] junk', True, None),
+    ('{"step":1}} {"a":1', True, None),
+    ('{"step":1}, {"step":2}', True, None),
+    ('{"step":1,"amount":Infinity}', True, 1),
+    ('{"step":1,"amount":-INF}', True, 1),
+    ('{"step":1,"amount":NaN,"memo":"Infinity"}', False, 1),
 ]
 
 
