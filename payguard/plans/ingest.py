@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payguard.operators import features, sampling
 from payguard.plans.common import DISTINCT_TRANSFERS_SQL, transactions
-from payguard.schema import TRANSACTION_COLUMNS, TRANSFERS_COLUMNS
+from payguard.schema import MODEL_INPUT_COLUMNS, TRANSACTION_COLUMNS, TRANSFERS_COLUMNS
 from payguard.session import join_path, work_dir
 from payguard.sources import files, topic, uploads
 from payguard.sources.tables import read_transfers, read_upload_lines
@@ -42,7 +42,7 @@ def reject_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_feature_table(spark: SparkSession, data_dir: str, cap: int = sampling.DEFAULT_CAP) -> DataFrame:
     """Unfilled feature table of the modelling population with its split."""
-    pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS), cap)
+    pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS), cap)
     return sampling.split_dataset(features.feature_table(pop))
 
 

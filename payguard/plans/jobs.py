@@ -9,7 +9,7 @@ from payguard.operators import curves, explore, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
 from payguard.plans.modelling import prediction_records, variant_report
-from payguard.schema import MONEY_COLUMNS, TRANSFERS_COLUMNS
+from payguard.schema import MODEL_INPUT_COLUMNS, MONEY_COLUMNS, TRANSFERS_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources import files
 
@@ -58,7 +58,7 @@ def forest_job(spark: SparkSession, data_dir: str, tune: bool = True) -> DataFra
     the curve points of every split and the test predictions; returns the metrics per split.
     """
     base = work_dir(spark, "forest_job")
-    pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS))
+    pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
     ft = checkpointed(sampling.split_dataset(features.feature_table(pop)))
     files.write_splits(ft, join_path(base, "splits"))
     valid = features.drop_invalid_features(ft)
@@ -90,7 +90,7 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     default, tuned and calibrated variants on test and store that summary as CSV.
     """
     base = work_dir(spark, "baseline_job")
-    pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS))
+    pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
     splits_dir = join_path(base, "splits")
     files.write_splits(sampling.split_dataset(features.feature_table(pop)), splits_dir)
     data = checkpointed(features.fill_features(files.read_splits(spark, splits_dir)).where(F.col("label").isNotNull()))

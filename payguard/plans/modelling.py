@@ -10,7 +10,7 @@ from payguard.functions.columns import fraud_probability
 from payguard.operators import curves, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
-from payguard.schema import FEATURE_COLUMNS, TRANSFERS_COLUMNS
+from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources.tables import read_predictions, read_score_requests
 
@@ -20,7 +20,7 @@ TRAINING_PARTITIONS = 64
 
 def modelling_features(spark: SparkSession, data_dir: str, cap: int = sampling.DEFAULT_CAP) -> DataFrame:
     """Feature table of the modelling population with its split; rows with an invalid feature dropped."""
-    pop = sampling.modelling_population(transactions(spark, data_dir, TRANSFERS_COLUMNS), cap)
+    pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS), cap)
     ft = features.drop_invalid_features(features.feature_table(pop))
     return sampling.split_dataset(ft)
 
@@ -140,7 +140,7 @@ def logistic_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled features of the logistic model's training transactions."""
     p = read_predictions(spark, data_dir).where((F.col("model") == "logistic") & (F.col("split") == "train"))
     p = p.select("txn_id", F.col("actual_isFraud").alias("label_p"))
-    ft = features.fill_features(features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS)))
+    ft = features.fill_features(features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS)))
     return p.join(ft.drop("label"), "txn_id").withColumnRenamed("label_p", "label")
 
 

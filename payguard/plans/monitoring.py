@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from payguard.operators import curves, drift, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
-from payguard.plans.modelling import TRAINING_PARTITIONS
+from payguard.plans.modelling import TRAINING_PARTITIONS, trained_forest
 from payguard.plans.streams import scored_stream
-from payguard.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS, TRANSFERS_COLUMNS
-from payguard.session import checkpointed
-from payguard.sources.tables import read_messages
+from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS, TRANSACTION_COLUMNS
+from payguard.session import checkpointed, join_path, work_dir
+from payguard.sources.tables import read_messages, stream_table
+from payguard.streaming import live
 from payguard.streaming.decode import decode
+from payguard.streaming.jobs import score_stream
 
 WEEK_HOURS, LAST_STEP = 168, 744
 METRICS = ["auroc", "aupr", "fraud_precision", "fraud_recall", "fraud_f1"]
@@ -25,7 +27,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Every readable message counts, sent again or not. A large distance says that the model
     should be trained anew.
     """
-    kept = features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS))
+    kept = features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
     live = features.derive_features(decode(read_messages(spark, data_dir)).where("reason is null"))
     return drift.distribution_distance(kept, live, FEATURE_COLUMNS)
 
@@ -41,6 +43,15 @@ def stream_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_hour.withColumn("alert_rate", F.col("predicted_fraud") / F.col("total") * 100)
 
 
+def live_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of :func:`stream_alert_kpis`, kept current by the running stream itself."""
+    _, model_path, _ = trained_forest(spark, data_dir)
+    base = work_dir(spark, "streams", "alert_kpis")
+    scored = score_stream(stream_table(spark, data_dir, "txn_messages"), models.load_model(model_path))
+    live.start_alert_kpis(scored, join_path(base, "hours"), join_path(base, "checkpoint")).awaitTermination()
+    return live.read_alert_kpis(spark, join_path(base, "hours"))
+
+
 def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scorer's predictions against the labels in the messages, as one row.
 
@@ -66,7 +77,7 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The metrics are null for a week without transactions, or when the weeks before it lack a class.
     """
     wanted = F.col("isFraud").isin(0, 1) & F.col("step").between(1, LAST_STEP)
-    ft = features.drop_invalid_features(features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS, wanted)))
+    ft = features.drop_invalid_features(features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS, wanted)))
     ft = ft.withColumn("week", F.ceil(F.col("step") / WEEK_HOURS).cast("int"))
     # Placed as for the production forest, so that the trees do not depend on the cluster.
     ft = checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id"))

@@ -16,7 +16,7 @@ from payguard.functions.columns import (
 from payguard.operators import features, sampling
 from payguard.operators.dedupe import dedupe_with_copies
 from payguard.plans.common import DISTINCT_TRANSFERS_SQL, transactions
-from payguard.schema import FEATURE_COLUMNS, TRANSFERS_COLUMNS
+from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS, TRANSFERS_COLUMNS
 from payguard.sources.tables import read_transfers
 
 
@@ -99,7 +99,7 @@ SELECT txn_id, step, type, amount, nameOrig, nameDest,
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven model features and the label, unfilled, one row per transaction."""
-    return features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS))
+    return features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
 
 
 FEATURE_TABLE_SQL = f"""
@@ -128,12 +128,12 @@ FILL_FEATURES_SQL = (
 
 def fill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with null and NaN features set to zero after derivation."""
-    return features.fill_features(features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS)))
+    return features.fill_features(features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors for training; rows with a null or NaN feature are dropped."""
-    ft = features.feature_table(transactions(spark, data_dir, TRANSFERS_COLUMNS))
+    ft = features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
     return features.assemble_features(ft).select("txn_id", "features", "label")
 
 

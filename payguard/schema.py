@@ -32,6 +32,9 @@ MONEY_COLUMNS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
 INT_FIELDS = ["step", "isFraud", "isFlaggedFraud"]
 TEXT_FIELDS = ["type", "nameOrig", "nameDest"]
 
+# What features and label are derived from; account names and load times are not read for them.
+MODEL_INPUT_COLUMNS = ["step", "type", *MONEY_COLUMNS, "isFraud", "isFlaggedFraud"]
+
 # The model's feature order. A saved model depends on it: the model
 # expects its vector slots in exactly this order.
 FEATURE_COLUMNS = [

@@ -2,7 +2,7 @@
 
 import pytest
 
-from payguard.plans import alerts, evaluation, exploration, ingest, profiling, transactions
+from payguard.plans import accounts, alerts, evaluation, exploration, ingest, profiling, transactions
 from tests.conftest import sf_dir
 from tests.oracle import check_against_sql
 
@@ -52,6 +52,8 @@ CASES = {
     "profile_top_values": (profiling.profile_top_values, profiling.PROFILE_TOP_VALUES_SQL),
     "fraud_recipients": (transactions.fraud_recipients, transactions.FRAUD_RECIPIENTS_SQL),
     "store_metrics": (evaluation.store_metrics, evaluation.METRICS_BY_SPLIT_SQL),
+    "money_trails": (accounts.money_trails, accounts.MONEY_TRAILS_SQL),
+    "account_speed": (accounts.account_speed, accounts.ACCOUNT_SPEED_SQL),
     "layout_transactions": (ingest.layout_transactions, ingest.LAYOUT_TRANSACTIONS_SQL),
 }
 
