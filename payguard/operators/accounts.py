@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.functions.columns import zero_if_missing
+from payguard.operators.graph import connected_components
+from payguard.session import checkpointed
 
 WINDOW_STEPS = 24
 
@@ -97,3 +99,22 @@ def account_speed(transactions: DataFrame, window: int = WINDOW_STEPS) -> DataFr
     return placed.unionByName(named.where("step is null"), allowMissingColumns=True).select(
         "txn_id", "step", "sent_count", "sent_amount", "received_count", "received_amount", "received_senders"
     )
+
+
+def fraud_rings(frauds: DataFrame) -> DataFrame:
+    """Accounts that fraudulent transactions link, however long the chain: one row per account, named by its ring's lowest.
+
+    Every account has its own frauds sent and received, and its ring's accounts, frauds and money. Null and
+    NaN amounts add nothing.
+    """
+    named = frauds.select(account_name("nameOrig").alias("a"), account_name("nameDest").alias("b"), zero_if_missing("amount").cast("double").alias("amount"))
+    # An account's frauds are summed up before they meet its ring, so a busy one is a single row.
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = named.select(F.col("a").alias("account"), one.alias("sent"), none.alias("received"), "amount").union(
+        named.select(F.col("b").alias("account"), none.alias("sent"), one.alias("received"), F.lit(0.0).alias("amount"))
+    )
+    own = sides.groupBy("account").agg(F.sum("sent").alias("frauds_sent"), F.sum("received").alias("frauds_received"), F.sum("amount").alias("amount"))
+    placed = own.join(connected_components(named), F.col("account") == F.col("node"), "left").withColumn("ring", F.coalesce("component", "account"))
+    placed = checkpointed(placed.select("account", "ring", "frauds_sent", "frauds_received", "amount"))
+    rings = placed.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_accounts"), F.sum("frauds_sent").alias("ring_frauds"), F.sum("amount").alias("ring_amount"))
+    return placed.join(rings, "ring").select("account", "ring", "frauds_sent", "frauds_received", "ring_accounts", "ring_frauds", "ring_amount")

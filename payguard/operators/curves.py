@@ -9,7 +9,7 @@ is always ``(tp - pos, fp - neg)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.functions.columns import is_missing
@@ -133,29 +133,36 @@ def best_threshold(points: DataFrame, groups: DataFrame, group_cols: list[str])
     )
 
 
-def approx_auroc(points: DataFrame, group_cols: list[str], max_bins: int = 1000) -> DataFrame:
-    """AUROC from the curve down-sampled to at most ``max_bins`` bins per group.
+# Size of the score sketches: ranks err by less than 0.05 % of a class, and not at all below this many rows.
+SKETCH_K = 16_000
+# Scores, evenly spaced in rank, that stand for a class in the estimate.
+SKETCH_POINTS = 4_000
 
-    Consecutive distinct scores are merged into bins of about ceil(n / max_bins) rows
-    (a bin starts where the running row count crosses a multiple of that width), and the
-    area is the trapezoid sum over bin end points. The error is at most
-    ceil(n / max_bins) / (2 * min(P, N)).
+
+def approx_auroc(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Exact row counts and an estimate of the area under the ROC curve per group, from one pass over the scores.
+
+    Each class keeps a mergeable quantile sketch of its scores, so only sketches are shuffled. Evenly
+    spaced quantiles of both classes then take the place of all scores, and the area is the share of
+    pairs in which the positive scores higher, ties counting half. The estimate errs by about 0.001 at most
+    and is null when a class is missing.
     """
-    tp, fp, pos, neg = (F.col(c) for c in ["tp", "fp", "pos", "neg"])
-    n = F.col("P") + F.col("N")
-    width = F.ceil(n / F.lit(max_bins))
-    before = (tp - pos) + (fp - neg)
-    binned = points.withColumn("__bin", F.floor(before / width))
-    bins = binned.groupBy(*group_cols, "__bin").agg(
-        F.first("P").alias("P"), F.first("N").alias("N"),
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("tp").alias("tp"),
-    )
-    agg = bins.groupBy(*group_cols).agg(
-        F.first("P").alias("P"), F.first("N").alias("N"),
-        F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos")).cast("double")).alias("__roc"),
-    )
-    both = (F.col("P") > 0) & (F.col("N") > 0)
-    return agg.select(
-        *group_cols,
-        F.when(both, F.col("__roc") / (F.lit(2.0) * F.col("P") * F.col("N"))).alias("auroc"),
+    classes = {"pos": 1, "neg": 0}
+    sums = usable_scores(df, label, score).groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col(label) == y).alias(f"n_{name}") for name, y in classes.items()],
+        *[F.kll_sketch_agg_double(F.when(F.col(label) == y, F.col(score).cast("double")), SKETCH_K).alias(name) for name, y in classes.items()],
     )
+    ranks = F.lit([(i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS)])
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    groups = sums.select(*group_cols, "n", F.col("n_pos").alias("positives"), F.col("n_neg").alias("negatives"),
+                         *[F.when(both, F.kll_sketch_get_quantile_double(name, ranks)).alias(name) for name in classes])
+    points = None
+    for name in classes:
+        some = groups.select(*group_cols, "n", "positives", "negatives", F.explode_outer(name).alias("s"), *[F.lit(int(name == c)).alias(c) for c in classes])
+        points = some if points is None else points.union(some)
+    # A group has as many points as two sketches give, however many rows it has.
+    points = points.groupBy(*group_cols, "n", "positives", "negatives", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = F.coalesce(F.sum("pos").over(Window.partitionBy(*group_cols).orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    won = F.sum(F.when(F.col("s").isNotNull(), F.col("neg") * (F.col("above") + F.col("pos") / 2)))
+    return points.withColumn("above", above).groupBy(*group_cols, "n", "positives", "negatives").agg((won / SKETCH_POINTS**2).alias("auroc"))

@@ -21,7 +21,7 @@ from payguard.session import checkpointed
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def _kind(dt: T.DataType) -> str:
+def column_kind(dt: T.DataType) -> str:
     if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return "int"
     if isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -31,7 +31,7 @@ def _kind(dt: T.DataType) -> str:
     return "string"
 
 
-def _missing(c: str, kind: str):
+def missing(c: str, kind: str):
     x = F.col(c)
     return (x.isNull() | F.isnan(x)) if kind == "double" else x.isNull()
 
@@ -48,9 +48,9 @@ def profile_table(df: DataFrame) -> DataFrame:
     One grouped aggregation over all columns (null equals null, as in DISTINCT) gives both
     the distinct-row count and, weighted by copies, the missing-cell count.
     """
-    kinds = {f.name: _kind(f.dataType) for f in df.schema.fields}
+    kinds = {f.name: column_kind(f.dataType) for f in df.schema.fields}
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    missing_in_row = sum(F.when(_missing(c, k), 1).otherwise(0) for c, k in kinds.items()) if kinds else F.lit(0)
+    missing_in_row = sum(F.when(missing(c, k), 1).otherwise(0) for c, k in kinds.items()) if kinds else F.lit(0)
     agg = grouped.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).alias("n_rows"),
         F.count(F.lit(1)).alias("__distinct"),
@@ -74,7 +74,7 @@ def long_values(df: DataFrame) -> DataFrame:
     """
     entries = []
     for f in df.schema.fields:
-        kind = _kind(f.dataType)
+        kind = column_kind(f.dataType)
         c = F.col(f.name)
         if kind in ("int", "double"):
             num, s = c.cast("double"), F.lit(None).cast("string")
@@ -131,11 +131,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("__missing") & (F.col("kind") == "string"), F.char_length("str"))).alias("max_length"),
     )
     # Moments straight from the wide table: one pass, stable merged central moments.
-    kinds = {f.name: _kind(f.dataType) for f in df.schema.fields}
+    kinds = {f.name: column_kind(f.dataType) for f in df.schema.fields}
     num_cols = [c for c, k in kinds.items() if k in ("int", "double")]
     moments = None
     if num_cols:
-        clean = {c: F.when(~_missing(c, kinds[c]), F.col(c).cast("double")) for c in num_cols}
+        clean = {c: F.when(~missing(c, kinds[c]), F.col(c).cast("double")) for c in num_cols}
         wide = df.agg(*[x for c in num_cols for x in (F.avg(clean[c]).alias(f"m_{c}"), F.stddev_samp(clean[c]).alias(f"s_{c}"))])
         moments = wide.select(
             F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"m_{c}").alias("mean"), F.col(f"s_{c}").alias("stddev")) for c in num_cols]))
@@ -162,7 +162,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _sketch_key(c: str, kind: str):
+def sketch_key(c: str, kind: str):
     """A value the HLL sketch accepts (int, bigint, string), one-to-one with the column's values."""
     if kind == "double":
         return F.col(c).cast("string")
@@ -182,14 +182,14 @@ def approx_profile_columns(df: DataFrame, lg_config_k: int = 14, rank_error: flo
     Quartiles come from ``percentile_approx`` with rank error below ``rank_error * n``.
     """
     accuracy = int(math.ceil(2.0 / rank_error))
-    kinds = {f.name: _kind(f.dataType) for f in df.schema.fields}
+    kinds = {f.name: column_kind(f.dataType) for f in df.schema.fields}
     aggs = []
     for c, k in kinds.items():
-        present = F.when(~_missing(c, k), _sketch_key(c, k))
-        aggs.append(F.count_if(_missing(c, k)).alias(f"miss_{c}"))
+        present = F.when(~missing(c, k), sketch_key(c, k))
+        aggs.append(F.count_if(missing(c, k)).alias(f"miss_{c}"))
         aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(present, lg_config_k)).alias(f"dist_{c}"))
         if k in ("int", "double"):
-            num = F.when(~_missing(c, k), F.col(c).cast("double"))
+            num = F.when(~missing(c, k), F.col(c).cast("double"))
             aggs.append(F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias(f"q_{c}"))
     wide = df.agg(*aggs)
     rows = []

@@ -53,3 +53,24 @@ SELECT t.txn_id, t.step,
        CASE WHEN step IS NOT NULL THEN coalesce(senders, 0) END AS received_senders
 FROM t LEFT JOIN sent USING (txn_id) LEFT JOIN received USING (txn_id)
 """
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts that fraudulent transactions link, with their size and money."""
+    return accounts.fraud_rings(transactions(spark, data_dir, ["amount", "nameOrig", "nameDest"], F.col("isFraud") == 1))
+
+
+FRAUD_RINGS_SQL = f"""
+WITH RECURSIVE f AS (
+    SELECT {_account_sql('nameOrig')} AS a, {_account_sql('nameDest')} AS b,
+           CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amount
+    FROM ({DISTINCT_TRANSFERS_SQL}) WHERE isFraud = 1
+), link AS (SELECT a, b FROM f UNION SELECT b, a FROM f),
+reach AS (SELECT a, a AS b FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+ring AS (SELECT a AS account, min(b) AS ring FROM reach GROUP BY a),
+totals AS (SELECT ring, count(*) AS n, sum(amount) AS amount FROM f JOIN ring ON f.a = ring.account GROUP BY ring),
+sizes AS (SELECT ring, count(*) AS n FROM ring GROUP BY ring)
+SELECT account, ring, (SELECT count(*) FROM f WHERE f.a = account) AS frauds_sent, (SELECT count(*) FROM f WHERE f.b = account) AS frauds_received,
+       sizes.n AS ring_accounts, totals.n AS ring_frauds, totals.amount AS ring_amount
+FROM ring JOIN sizes USING (ring) JOIN totals USING (ring)
+"""

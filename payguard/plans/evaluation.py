@@ -332,14 +332,6 @@ FROM {_metrics_sql(_COUNTS_SQL.format(g='model, split, typeIndex', src=f'({SCORE
 """
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str, max_bins: int = 1000) -> DataFrame:
-    """AUROC from a curve down-sampled to at most ``max_bins`` bins, with exact counts."""
-    s = scored_predictions(spark, data_dir)
-    pts = curves.curve_points(s, GROUP)
-    est = curves.approx_auroc(pts, GROUP, max_bins)
-    counts = curves.usable_scores(s).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
-    )
-    j = counts.join(F.broadcast(est), [counts[c].eqNullSafe(est[c]) for c in GROUP], "left")
-    return j.select(*[counts[c] for c in GROUP], F.col("n").cast("long"), F.col("positives").cast("long"),
-                    F.col("negatives").cast("long"), est["auroc"])
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUROC estimated from sketches of the scores, with exact counts."""
+    return curves.approx_auroc(scored_predictions(spark, data_dir), GROUP)

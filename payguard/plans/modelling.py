@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.functions.columns import fraud_probability
-from payguard.operators import curves, features, models, sampling
+from payguard.operators import curves, explain, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
 from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
@@ -91,6 +91,14 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("txn_id", "label", "raw_fraud", "probability", "prediction")
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the fraud probability of the forest's test alerts."""
+    model, path, ft = trained_forest(spark, data_dir)
+    alerts = checkpointed(models.score(model, ft.where(F.col("split") == "test")).where("prediction = 1"))
+    found = explain.contributions(model, path, alerts.select("txn_id", *FEATURE_COLUMNS))
+    return found.join(alerts.select("txn_id", "fraud_probability"), "txn_id")
+
+
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the forest with overwrite, load it back and score the test rows with both."""
     model, _, ft = trained_forest(spark, data_dir)

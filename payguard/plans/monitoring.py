@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.operators import curves, drift, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
 from payguard.plans.modelling import TRAINING_PARTITIONS, trained_forest
-from payguard.plans.streams import scored_stream
+from payguard.plans.streams import scored_stream, stream_ingest_job
 from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS, TRANSACTION_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
+from payguard.sources import files
 from payguard.sources.tables import read_messages, stream_table
 from payguard.streaming import live
 from payguard.streaming.decode import decode
@@ -71,16 +72,27 @@ def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labelled() -> Column:
+    """Transactions that can train or test a model: labelled, and dated within the table's month."""
+    return F.col("isFraud").isin(0, 1) & F.col("step").between(1, LAST_STEP)
+
+
+def _labelled_features(rows: DataFrame) -> DataFrame:
+    return features.drop_invalid_features(features.feature_table(rows.where(_labelled())))
+
+
+def _placed(ft: DataFrame) -> DataFrame:
+    """Store rows in the places that the production forest gives them, so that trees don't depend on the cluster."""
+    return checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id", *FEATURE_COLUMNS))
+
+
 def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-time test of the forest: train on all earlier weeks, measure on the next, for weeks 2 to 5.
 
     The metrics are null for a week without transactions, or when the weeks before it lack a class.
     """
-    wanted = F.col("isFraud").isin(0, 1) & F.col("step").between(1, LAST_STEP)
-    ft = features.drop_invalid_features(features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS, wanted)))
-    ft = ft.withColumn("week", F.ceil(F.col("step") / WEEK_HOURS).cast("int"))
-    # Placed as for the production forest, so that the trees do not depend on the cluster.
-    ft = checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id"))
+    ft = _labelled_features(transactions(spark, data_dir, MODEL_INPUT_COLUMNS, _labelled()))
+    ft = _placed(ft.withColumn("week", F.ceil(F.col("step") / WEEK_HOURS).cast("int")))
 
     weeks = range(2, -(-LAST_STEP // WEEK_HOURS) + 1)
     sizes = {r.week: (r.n, r.frauds) for r in ft.groupBy("week").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("frauds")).collect()}
@@ -98,3 +110,40 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     report = spark.createDataFrame(rows, "week int, n_train long, train_frauds long, n_test long, test_frauds long")
     return report.join(metrics.select("week", *METRICS), "week", "left")
+
+
+def retrain_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the forest again with what the stream has brought, and keep the better one of old and new.
+
+    The current forest learns from stored transactions, the candidate from streamed ones too. Both leave
+    out the latest week, on which they are compared. The candidate is kept if its AUPR is higher, or if only it has
+    one. The kept model replaces the one in ``model_path``, and the metrics of both are stored beside it.
+    """
+    base = work_dir(spark, "retraining")
+    known = transactions(spark, data_dir, MODEL_INPUT_COLUMNS)
+    live_rows = stream_ingest_job(spark, data_dir).join(known.select("txn_id"), "txn_id", "left_anti")
+    sources = [_labelled_features(rows).withColumn("streamed", F.lit(new)) for rows, new in ((known, False), (live_rows, True))]
+    ft = _placed(sources[0].union(sources[1]).withColumn("latest", F.col("step") > LAST_STEP - WEEK_HOURS))
+    test = ft.where("latest")
+
+    fitted, sizes, scored = {}, [], test.where("false").select(F.lit("").alias("model"), "label", F.lit(0.0).alias("prediction"), F.lit(0.0).alias("score"))
+    n_test, test_frauds = test.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    for name, train in (("current", ft.where("not latest and not streamed")), ("candidate", ft.where("not latest"))):
+        n, frauds = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+        sizes.append((name, n, frauds, n_test, test_frauds))
+        if 0 < frauds < n:
+            fitted[name] = models.fit_forest(sampling.class_weights(train, "label"))
+            found = models.score(fitted[name], test)
+            scored = scored.union(found.select(F.lit(name), "label", "prediction", F.col("fraud_probability").alias("score")))
+    scored = checkpointed(scored)
+    metrics = ev.with_metrics(ev.confusion_counts(scored, ["model"])).join(curves.curve_areas(curves.curve_points(scored, ["model"]), ["model"]), "model", "left")
+    report = checkpointed(
+        spark.createDataFrame(sizes, "model string, n_train long, train_frauds long, n_test long, test_frauds long").join(metrics.select("model", *METRICS), "model", "left")
+    )
+    aupr = {r.model: -1.0 if r.aupr is None else r.aupr for r in report.select("model", "aupr").collect()}
+    kept = "candidate" if aupr["candidate"] > aupr["current"] else "current"
+    if kept in fitted:
+        models.save_model(fitted[kept], model_path or join_path(base, "forest"))
+    report = report.withColumn("kept", F.col("model") == kept)
+    files.store_metrics(report, base, "metrics")
+    return report

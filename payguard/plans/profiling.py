@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payguard.operators import profile
+from payguard.operators import history, profile
 from payguard.schema import TRANSFERS_SCHEMA
+from payguard.session import join_path, work_dir
 from payguard.sources.tables import read_transfers
 
-_KINDS = {f.name: profile._kind(f.dataType) for f in TRANSFERS_SCHEMA.fields}
+_KINDS = {f.name: profile.column_kind(f.dataType) for f in TRANSFERS_SCHEMA.fields}
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,18 @@ PROFILE_TOP_VALUES_SQL = (
     + "n / (SELECT count(*) FROM transfers) AS share\n"
     + "FROM (SELECT *, row_number() OVER (PARTITION BY col ORDER BY n DESC, value ASC) AS rk FROM c) WHERE rk <= 10"
 )
+
+
+def record_loads(rows: DataFrame, store: str) -> None:
+    """Add the summaries of newly loaded rows to the stored ones."""
+    history.summarize_loads(rows).write.mode("append").parquet(store)
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table's profile after each day's load, from stored summaries of the loads.
+
+    Run :func:`record_loads` on a new load to bring the profile up to date.
+    """
+    store = join_path(work_dir(spark, "profiles"), "loads")
+    record_loads(read_transfers(spark, data_dir), store)
+    return history.profile_by_day(spark.read.parquet(store))

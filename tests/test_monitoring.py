@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import sf_dir
 from pyspark.sql import functions as F
 
+from payguard.operators import models
 from payguard.operators.drift import distribution_distance
 from payguard.plans import monitoring
 from payguard.schema import TABLE_SCHEMAS
@@ -75,3 +76,14 @@ def test_backtest_trains_on_earlier_weeks_only(spark):
     assert [r.week for r in rows] == [2, 3, 4, 5]
     for this, following in zip(rows, rows[1:]):
         assert following.n_train == this.n_train + this.n_test and following.train_frauds == this.train_frauds + this.test_frauds
+
+
+def test_retraining_keeps_the_better_model(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="payguard-retrain-"), "forest")
+    current, candidate = sorted(monitoring.retrain_job(spark, sf_dir("sf0.001"), path).collect(), key=lambda r: r.model, reverse=True)
+    assert (current.model, candidate.model) == ("current", "candidate") and current.kept != candidate.kept
+    assert candidate.kept == (candidate.aupr is not None and candidate.aupr > (current.aupr or -1))
+    assert candidate.n_train > current.n_train and (candidate.n_test, candidate.test_frauds) == (current.n_test, current.test_frauds)
+    assert models.load_model(path).stages[-1].getNumTrees == models.FOREST_PARAMS["numTrees"]
+    last = [r for r in monitoring.backtest_job(spark, sf_dir("sf0.001")).collect() if r.week == 4]
+    assert last[0].n_train + last[0].n_test >= current.n_train

@@ -54,6 +54,7 @@ CASES = {
     "store_metrics": (evaluation.store_metrics, evaluation.METRICS_BY_SPLIT_SQL),
     "money_trails": (accounts.money_trails, accounts.MONEY_TRAILS_SQL),
     "account_speed": (accounts.account_speed, accounts.ACCOUNT_SPEED_SQL),
+    "fraud_rings": (accounts.fraud_rings, accounts.FRAUD_RINGS_SQL),
     "layout_transactions": (ingest.layout_transactions, ingest.LAYOUT_TRANSACTIONS_SQL),
 }
 
