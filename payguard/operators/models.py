@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,13 @@ FOREST_PARAMS = {
 # The cross-validation grid, in grid order (ties go to the earlier entry).
 TUNING_GRID = [(20, 5), (20, 7), (50, 5), (50, 7)]
 MARGIN_CLIP = 36.0
+# A regression makes hundreds of passes over its rows. With fewer rows than this in a task, starting the task takes longer than its work.
+ROWS_PER_TASK = 100_000
+
+
+def in_few_tasks(train: DataFrame, rows: float) -> DataFrame:
+    """Merge partitions that are too small for an iterative fit; large tables keep theirs."""
+    return train.coalesce(max(1, int(rows // ROWS_PER_TASK)))
 
 
 class OneClassError(ValueError):
@@ -68,28 +75,23 @@ def fit_forest(train: DataFrame, params: dict | None = None, weight_col: str | N
     return pipe.fit(train)
 
 
-def tune_forest(train: DataFrame, folds: int = 3, fold_col: str = "fold", parallelism: int = 4):
+def tune_forest(train: DataFrame, folds: int = 3, fold_col: str = "fold", parallelism: int = 4) -> tuple[PipelineModel, list[tuple]]:
     """Cross-validate the grid on ``fold_col`` folds, maximising unweighted exact AUPR.
 
-    Returns (cv_model, rows) where rows are (numTrees, maxDepth, avg_aupr, chosen).
+    Returns the best combination fitted on all rows, as a pipeline that scores plain features, and
+    rows of (numTrees, maxDepth, avg_aupr, chosen) in grid order. Ties go to the earlier entry.
     """
     require_two_classes(train)
-    assembled = feat.assembler("keep").transform(train)
-    rf = forest()
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [t for t, _ in TUNING_GRID[::2]]).addGrid(rf.maxDepth, [d for _, d in TUNING_GRID[:2]]).build()
+    assembler, rf = feat.assembler("keep"), forest()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderPR", numBins=0)
     cv = CrossValidator(
-        estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol=fold_col,
-        parallelism=parallelism, seed=42,
+        estimator=rf, estimatorParamMaps=[{rf.numTrees: t, rf.maxDepth: d} for t, d in TUNING_GRID], evaluator=evaluator,
+        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=FOREST_PARAMS["seed"],
     )
-    model = cv.fit(assembled)
-    scored = {}
-    for pm, metric in zip(grid, model.avgMetrics):
-        key = (int(pm[rf.numTrees]), int(pm[rf.maxDepth]))
-        scored[key] = float(metric)
-    best = max(TUNING_GRID, key=lambda k: (scored[k], -TUNING_GRID.index(k)))
-    rows = [(t, d, scored[(t, d)], (t, d) == best) for t, d in TUNING_GRID]
-    return model, rows, best
+    found = cv.fit(assembler.transform(train))
+    best = found.avgMetrics.index(max(found.avgMetrics))
+    rows = [(t, d, float(metric), i == best) for i, ((t, d), metric) in enumerate(zip(TUNING_GRID, found.avgMetrics))]
+    return PipelineModel(stages=[assembler, found.bestModel]), rows
 
 
 def tree_summary(model: PipelineModel):
@@ -184,7 +186,8 @@ def fit_logistic(train: DataFrame, weight_col: str = "classWeight", max_iter: in
     else:
         columns = [f"z_{c}" for _, c, _, _ in stats]
         stages = [standardizer(stats), VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep"), lr]
-    return Pipeline(stages=stages).fit(train)
+    # Balanced weights add up to the number of rows.
+    return Pipeline(stages=stages).fit(in_few_tasks(train, total_w))
 
 
 def logistic_coefficients(model: PipelineModel):
@@ -224,11 +227,9 @@ def fit_platt(scored: DataFrame, label: str = "label", score_col: str = "score")
     doubled = base.select(
         "m", F.inline(F.array(F.struct(F.lit(1.0).alias("y"), F.col("t").alias("w")), F.struct(F.lit(0.0).alias("y"), (1 - F.col("t")).alias("w"))))
     ).where(F.col("w") > 0)
-    from pyspark.ml.feature import SQLTransformer, VectorAssembler
-
     assembled = VectorAssembler(inputCols=["m"], outputCol="mv").transform(doubled)
     lr = LogisticRegression(labelCol="y", featuresCol="mv", weightCol="w", regParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12)
-    fitted = lr.fit(assembled)
+    fitted = lr.fit(in_few_tasks(assembled, 2 * (n0 + n1)))
     return float(fitted.coefficients[0]), float(fitted.intercept)
 
 

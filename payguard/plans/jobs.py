@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payguard.operators import curves, explore, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
-from payguard.plans.modelling import prediction_records, variant_report
+from payguard.plans.modelling import placed, prediction_records, variant_report
 from payguard.schema import MODEL_INPUT_COLUMNS, MONEY_COLUMNS, TRANSFERS_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
 from payguard.sources import files
@@ -51,23 +51,19 @@ def _forest_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def forest_job(spark: SparkSession, data_dir: str, tune: bool = True) -> DataFrame:
+def forest_job(spark: SparkSession, data_dir: str, tune: bool = True, output: str | None = None) -> DataFrame:
     """Load, cap, derive, split, weight, tune (unless told not to), train, evaluate and store.
 
-    Writes the split CSV folders, the model, the metrics (CSV and JSON), the feature importances,
+    Writes to ``output``, or a fresh folder: the split CSV folders, the model, the metrics (CSV and JSON), the feature importances,
     the curve points of every split and the test predictions; returns the metrics per split.
     """
-    base = work_dir(spark, "forest_job")
+    base = output or work_dir(spark, "forest_job")
     pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
-    ft = checkpointed(sampling.split_dataset(features.feature_table(pop)))
+    ft = placed(sampling.split_dataset(features.feature_table(pop)))
     files.write_splits(ft, join_path(base, "splits"))
     valid = features.drop_invalid_features(ft)
     train = sampling.class_weights(valid.where(F.col("split") == "train"), "label")
-    params = None
-    if tune:
-        _, _, best = models.tune_forest(train.withColumn("fold", sampling.fold_column("txn_id", 3)))
-        params = {"numTrees": best[0], "maxDepth": best[1]}
-    model = models.fit_forest(train, params)
+    model = models.tune_forest(train.withColumn("fold", sampling.fold_column("txn_id", 3)))[0] if tune else models.fit_forest(train)
     models.save_model(model, join_path(base, "model"))
     scored = models.score(model, valid)
     metrics = checkpointed(_forest_metrics(scored))
@@ -81,7 +77,7 @@ def forest_job(spark: SparkSession, data_dir: str, tune: bool = True) -> DataFra
     return metrics
 
 
-def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the balanced logistic baseline on the saved splits, report it, tune and calibrate.
 
     Steps: write the split folders from the stored transactions, read them back (failing
@@ -89,7 +85,7 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics, fit, save the model, store validation and test metrics, then compare the
     default, tuned and calibrated variants on test and store that summary as CSV.
     """
-    base = work_dir(spark, "baseline_job")
+    base = output or work_dir(spark, "baseline_job")
     pop = sampling.modelling_population(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
     splits_dir = join_path(base, "splits")
     files.write_splits(sampling.split_dataset(features.feature_table(pop)), splits_dir)
@@ -114,5 +110,3 @@ def baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = checkpointed(report)
     report.write.mode("overwrite").option("header", True).csv(join_path(base, "variant_summary"))
     return report
-
-

@@ -30,16 +30,21 @@ def weighted_training_rows(ft: DataFrame) -> DataFrame:
     return sampling.class_weights(ft.where(F.col("split") == "train"), "label")
 
 
+def placed(ft: DataFrame) -> DataFrame:
+    """Store rows by ``txn_id`` in a fixed number of sorted partitions.
+
+    Bootstrap draws go by place, so the same transactions and seed give the same trees on any cluster.
+    Training also reads the table more than once, and a lost executor recomputes from here.
+    """
+    return checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id", *FEATURE_COLUMNS))
+
+
 def trained_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, DataFrame]:
     """Fit the forest with the chosen settings on the stored transactions.
 
-    Returns the model, the folder it was saved to, and the split feature table. Rows are placed by
-    ``txn_id`` into a fixed number of sorted partitions first: bootstrap draws go by place, so the
-    same transactions and seed give the same trees on any cluster.
+    Returns the model, the folder it was saved to, and the split feature table.
     """
-    ft = modelling_features(spark, data_dir)
-    # Training reads the table more than once, and a lost executor recomputes from here.
-    ft = checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id"))
+    ft = placed(modelling_features(spark, data_dir))
     model = models.fit_forest(weighted_training_rows(ft))
     return model, models.save_model(model, join_path(work_dir(spark, "models"), "forest")), ft
 
@@ -50,13 +55,11 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(models.tree_summary(model), "tree_id int, depth int, num_nodes int")
 
 
-def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold cross-validation of forest size and depth by AUPR; saves the refitted best model."""
-    ft = checkpointed(modelling_features(spark, data_dir))
-    train = weighted_training_rows(ft).withColumn("fold", sampling.fold_column("txn_id", 3))
-    _, rows, best = models.tune_forest(train)
-    refit = models.fit_forest(train.drop("fold"), {"numTrees": best[0], "maxDepth": best[1]})
-    models.save_model(refit, join_path(work_dir(spark, "models"), "forest_tuned"))
+def tune_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Three-fold cross-validation of forest size and depth by AUPR; saves the best one fitted on all training rows."""
+    train = weighted_training_rows(placed(modelling_features(spark, data_dir)))
+    model, rows = models.tune_forest(train.withColumn("fold", sampling.fold_column("txn_id", 3)))
+    models.save_model(model, model_path or join_path(work_dir(spark, "models"), "forest_tuned"))
     return spark.createDataFrame(rows, "numTrees int, maxDepth int, avg_aupr double, chosen boolean")
 
 

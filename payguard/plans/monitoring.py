@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payguard.operators import curves, drift, features, models, sampling
 from payguard.operators import evaluation as ev
 from payguard.plans.common import transactions
-from payguard.plans.modelling import TRAINING_PARTITIONS, trained_forest
+from payguard.plans.modelling import placed, trained_forest
 from payguard.plans.streams import scored_stream, stream_ingest_job
 from payguard.schema import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS, TRANSACTION_COLUMNS
 from payguard.session import checkpointed, join_path, work_dir
@@ -81,18 +81,13 @@ def _labelled_features(rows: DataFrame) -> DataFrame:
     return features.drop_invalid_features(features.feature_table(rows.where(_labelled())))
 
 
-def _placed(ft: DataFrame) -> DataFrame:
-    """Store rows in the places that the production forest gives them, so that trees don't depend on the cluster."""
-    return checkpointed(ft.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id", *FEATURE_COLUMNS))
-
-
 def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-time test of the forest: train on all earlier weeks, measure on the next, for weeks 2 to 5.
 
     The metrics are null for a week without transactions, or when the weeks before it lack a class.
     """
     ft = _labelled_features(transactions(spark, data_dir, MODEL_INPUT_COLUMNS, _labelled()))
-    ft = _placed(ft.withColumn("week", F.ceil(F.col("step") / WEEK_HOURS).cast("int")))
+    ft = placed(ft.withColumn("week", F.ceil(F.col("step") / WEEK_HOURS).cast("int")))
 
     weeks = range(2, -(-LAST_STEP // WEEK_HOURS) + 1)
     sizes = {r.week: (r.n, r.frauds) for r in ft.groupBy("week").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("frauds")).collect()}
@@ -123,7 +118,7 @@ def retrain_job(spark: SparkSession, data_dir: str, model_path: str | None = Non
     known = transactions(spark, data_dir, MODEL_INPUT_COLUMNS)
     live_rows = stream_ingest_job(spark, data_dir).join(known.select("txn_id"), "txn_id", "left_anti")
     sources = [_labelled_features(rows).withColumn("streamed", F.lit(new)) for rows, new in ((known, False), (live_rows, True))]
-    ft = _placed(sources[0].union(sources[1]).withColumn("latest", F.col("step") > LAST_STEP - WEEK_HOURS))
+    ft = placed(sources[0].union(sources[1]).withColumn("latest", F.col("step") > LAST_STEP - WEEK_HOURS))
     test = ft.where("latest")
 
     fitted, sizes, scored = {}, [], test.where("false").select(F.lit("").alias("model"), "label", F.lit(0.0).alias("prediction"), F.lit(0.0).alias("score"))
