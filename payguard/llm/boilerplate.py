@@ -15,6 +15,8 @@ from payguard.llm.storage import stored
 MAX_PAGE_SHARE = 0.08
 # ...if at least this many pages carry them, as on a tiny site any line has a large share.
 MIN_PAGES = 5
+# Lines on more than this share of a site's pages belong to its template, and don't make its pages copies of each other.
+TEMPLATE_SHARE = 0.5
 # So many lines are drawn from a page, long ones more often, to see whether most of its text is copied.
 DRAWN_LINES = 16
 # A page counts as so many units, shared among its near copies; whole numbers add up alike in any order.
@@ -25,6 +27,19 @@ def _line_key(line):
     return F.xxhash64(F.trim(line))
 
 
+def _lines_on(pages: DataFrame, share: float, min_pages: int, name: str) -> DataFrame:
+    """(__host, ``name``): the lines on more than ``share`` of a site's pages, and at least ``min_pages`` of them.
+
+    A site has at most (lines per page / ``share``) such lines, so they fit into one array.
+    """
+    totals = pages.groupBy("__host").agg((F.sum("__units") / PAGE_UNITS).alias("__pages"))
+    carried = pages.select("__host", "__units", F.explode("__lines.key").alias("__line")).groupBy("__host", "__line")
+    carried = carried.agg((F.sum("__units") / PAGE_UNITS).alias("__n")).where(F.col("__n") >= min_pages)
+    same = F.col("c.__host").eqNullSafe(F.col("t.__host"))
+    many = carried.alias("c").join(totals.alias("t"), same).where(F.col("__n") > share * F.col("__pages"))
+    return many.groupBy("c.__host").agg(F.collect_list("__line").alias(name))
+
+
 def _near_copies(pages: DataFrame) -> DataFrame:
     """(__page, __copies) of the pages that hold most of their text in common with others of their site.
 
@@ -55,13 +70,13 @@ def drop_boilerplate_lines(
     """``docs`` with its text freed of site boilerplate, and the number of lines dropped.
 
     Pages of a site with equal text count as one page, and so do pages that have most of their text in
-    common, so that copies of a document do not turn its own lines into boilerplate. On a site whose
-    pages are nearly all boilerplate, nothing tells them from copies, and it may stay. Blank lines stay.
+    common, so that copies of a document do not turn its own lines into boilerplate. Lines on more than
+    half of a site's pages are left out of that comparison, so a long template over short texts does not
+    make copies of them. Blank lines stay.
     A null site is a site of its own; null texts stay null, and a text of boilerplate alone becomes
     empty. A column already named ``dropped_col`` is replaced; with None none is added.
 
-    A site can have at most (lines per page / ``max_share``) boilerplate lines, so the list joined
-    back to its pages is short. Everything counted is pre-aggregated per task; only 64-bit line
+    Everything counted is pre-aggregated per task; only 64-bit line
     hashes are shuffled, never texts, unless the list outgrows a broadcast.
     """
     host, text = F.col(host_col), F.col(text_col)
@@ -71,19 +86,13 @@ def drop_boilerplate_lines(
         host.alias("__host"), F.xxhash64(host, text).alias("__page"), F.array_distinct(keyed).alias("__lines")
     )
     pages = stored(pages.dropDuplicates(["__host", "__page"]), "page-lines")
-    copies = stored(_near_copies(pages), "near-copies")
+    template = stored(_lines_on(pages.withColumn("__units", F.lit(PAGE_UNITS)), TEMPLATE_SHARE, min_pages, "__template"), "templates")
+    own = F.filter("__lines", lambda x: ~F.coalesce(F.array_contains("__template", x["key"]), F.lit(False)))
+    compared = pages.alias("p").join(template.alias("t"), F.col("p.__host").eqNullSafe(F.col("t.__host")), "left")
+    copies = stored(_near_copies(compared.select("p.__host", "__page", own.alias("__lines"))), "near-copies")
     units = F.ceil(PAGE_UNITS / F.coalesce("__copies", F.lit(1)))
-    pages = pages.join(copies, "__page", "left").select("__host", "__lines.key", units.alias("__units"))
-    totals = pages.groupBy("__host").agg((F.sum("__units") / PAGE_UNITS).alias("__pages"))
-    carried = pages.select("__host", "__units", F.explode("key").alias("__line")).groupBy("__host", "__line")
-    carried = carried.agg((F.sum("__units") / PAGE_UNITS).alias("__n"))
-    same = F.col("c.__host").eqNullSafe(F.col("t.__host"))
-    repeated = (
-        carried.where(F.col("__n") >= min_pages).alias("c").join(totals.alias("t"), same)
-        .where(F.col("__n") > max_share * F.col("__pages"))
-        .groupBy("c.__host").agg(F.collect_list("__line").alias("__repeated"))
-    )
-    repeated = stored(repeated, "boilerplate")
+    pages = pages.join(copies, "__page", "left").withColumn("__units", units)
+    repeated = stored(_lines_on(pages, max_share, min_pages, "__repeated"), "boilerplate")
 
     joined = docs.join(repeated, host.eqNullSafe(F.col("__host")), "left")
     all_lines = F.split(text, "\n")

@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,22 @@ from payguard.llm.memory import remembered
 # How the published ranks split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"\t-\r \x85\xa0  -     　"
-# Runs that the split pattern never joins: an optional blank with the word after it, or white space.
-_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_SPLIT = regex.compile(SPLIT_PATTERN.replace(r"\s", f"[{_SPACE}]").replace(r"[^[" + _SPACE + "]", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]"))
-MAX_REMEMBERED = 250_000
+# Pre-tokens that a worker remembers, about 170 bytes each.
+MAX_REMEMBERED = 500_000
+
+
+def _class(category: str) -> str:
+    """Characters of a Unicode category as ranges, which Python's own, faster ``re`` understands."""
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    return "".join(f"{re.escape(run[0][0])}-{re.escape(run[0][-1])}" for run in regex.finditer(category + "+", every))
+
+
+def splitter() -> re.Pattern:
+    """The split pattern for ``re``. Words come first, as most pre-tokens are words."""
+    letter, number = _class(r"\p{L}"), _class(r"\p{N}")
+    return re.compile(
+        rf" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{_SPACE}{letter}{number}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    )
 
 
 class PerfectHash:
@@ -72,28 +85,27 @@ class PerfectHash:
 class Tokenizer:
     """Encodes texts to packed ids and back, for one table of merge ranks."""
 
-    def __init__(self, ranks: dict[bytes, int], id_bytes: int):
-        self.ranks, self.kind = ranks, f"<u{id_bytes}"
+    def __init__(self, ranks: dict[bytes, int], id_bytes: int, remember: int = MAX_REMEMBERED):
+        self.ranks, self.kind, self.code = ranks, f"<u{id_bytes}", {2: "<%dH", 4: "<%dI"}[id_bytes]
         tokens = list(ranks)
         self.hash = PerfectHash(tokens)
         self.packed = [np.array(ranks[t], self.kind).tobytes() for t in tokens]
         self.text_of = {i: t for t, i in ranks.items()}
-        self.pieces = _Remembered(self._piece)
-        self.chunks = _Remembered(self._chunk)
+        self.split, self.pieces = splitter().findall, _Remembered(self._piece, remember)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, self.kind).tolist()))
 
-    def _chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, _SPLIT.findall(chunk)))
-
     def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         at = self.hash.get(data)
-        return self.packed[at] if at >= 0 else np.array(self.merge(data), self.kind).tobytes()
+        if at >= 0:
+            return self.packed[at]
+        ids = self.merge(data)
+        return struct.pack(self.code % len(ids), *ids)
 
     def merge(self, data: bytes) -> list[int]:
         """Merge neighbouring pieces of ``data``, lowest rank first and leftmost among equals."""
@@ -124,50 +136,51 @@ class Tokenizer:
 class _Remembered(dict):
     """Results of ``make`` for the keys met early; later ones are made anew each time."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, limit: int):
+        self.make, self.limit = make, limit
 
     def __missing__(self, key):
         value = self.make(key)
-        if len(self) < MAX_REMEMBERED:
+        if len(self) < self.limit:
             self[key] = value
         return value
 
 
-def _tokenizer(content: bytes, id_bytes: int) -> Tokenizer:
+def _tokenizer(content: bytes, id_bytes: int, remember: int = MAX_REMEMBERED) -> Tokenizer:
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, content.splitlines())}
-    return Tokenizer(ranks, id_bytes)
+    return Tokenizer(ranks, id_bytes, remember)
 
 
 class ByteBpe:
     """Column functions that encode and decode with the ranks in ``ranks_path``.
 
     The file (one base64 token and its rank per line) is read once by the driver and broadcast.
-    ``id_bytes`` is the width of a packed id: 4, or 2 for vocabularies below 65,536 tokens.
+    ``id_bytes`` is the width of a packed id: 4, or 2 for vocabularies below 65,536 tokens. Each worker
+    remembers the ids of ``remember`` pre-tokens; more of them take memory and save merging.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str | None = None, id_bytes: int = 4):
+    def __init__(self, spark: SparkSession, ranks_path: str | None = None, id_bytes: int = 4, remember: int = MAX_REMEMBERED):
         path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
         with open(path, "rb") as f:
             self._content = spark.sparkContext.broadcast(f.read())
-        self.id_bytes = id_bytes
+        self.id_bytes, self.remember = id_bytes, remember
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of a text (binary); null and empty texts give no ids."""
-        content, width = self._content, self.id_bytes
+        content, width, limit = self._content, self.id_bytes, self.remember
 
         def run(texts: pa.Array) -> pa.Array:
-            t = remembered(("byte bpe", width, content.value), lambda: _tokenizer(content.value, width))
+            t = remembered(("byte bpe", width, limit, content.value), lambda: _tokenizer(content.value, width, limit))
             return pa.array([t.encode(x.as_py() or "") for x in texts], pa.binary())
 
         return F.arrow_udf(run, "binary")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """UTF-8 bytes of packed token ids (binary); null gives no bytes."""
-        content, width = self._content, self.id_bytes
+        content, width, limit = self._content, self.id_bytes, self.remember
 
         def run(packed: pa.Array) -> pa.Array:
-            t = remembered(("byte bpe", width, content.value), lambda: _tokenizer(content.value, width))
+            t = remembered(("byte bpe", width, limit, content.value), lambda: _tokenizer(content.value, width, limit))
             return pa.array([t.decode(x.as_py() or b"") for x in packed], pa.binary())
 
         return F.arrow_udf(run, "binary")(ids)

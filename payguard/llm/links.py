@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payguard.session import checkpointed
-
-MAX_PASSES = 100
-
 
 def bucket_links(members: DataFrame, node: str, keys: str) -> DataFrame:
     """Link every node to the smallest node that shares one of its bucket keys.
@@ -26,36 +22,6 @@ def bucket_links(members: DataFrame, node: str, keys: str) -> DataFrame:
     return pairs.join(centres, "__k").where("__n <> __c").select(F.col("__n").alias("a"), F.col("__c").alias("b")).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links(a, b)``: the smallest node it can reach.
-
-    Two star contractions alternate until nothing moves: neighbours larger than a node move to
-    the node's smallest neighbour, then smaller ones do. Passes grow with the logarithm of the
-    longest path. Minima are pre-aggregated and joined back, so a node with very many links is
-    split like any skewed join key.
-    """
-    edges = checkpointed(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    )
-    seen = None
-    for _ in range(MAX_PASSES):
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
-        large = both.join(low, both.u == low.w).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), "m")
-        moved = large.join(low, large.u == low.w).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpointed(moved.union(low.select(F.col("w").alias("u"), F.col("m").alias("v"))).distinct())
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_PASSES} passes")
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    )
-
-
 def comparison_blocks(groups: DataFrame, block_size: int) -> DataFrame:
     """Deal the members of each group into tasks that together compare every pair once.
 

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payguard.llm.links import Labels, bucket_links, comparison_blocks, connected_components
+from payguard.llm.links import Labels, bucket_links, comparison_blocks
 from payguard.llm.memory import give_back
 from payguard.llm.storage import stored
 from payguard.llm.words import mix, word_hashes
+from payguard.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 # Unless told otherwise, documents are linked from this overlap on, in hundredths of the union of their shingle sets.

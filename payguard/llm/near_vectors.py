@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payguard.llm.links import Labels, bucket_links, comparison_blocks, connected_components
+from payguard.llm.links import Labels, bucket_links, comparison_blocks
 from payguard.llm.storage import stored
 from payguard.llm.words import mix
+from payguard.operators.graph import connected_components
 
 MIN_COSINE = 0.98
 # Width of a projection's steps, for unit vectors.

@@ -24,8 +24,6 @@ from payguard.llm.memory import give_back, remembered
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
 GROUP_TOKENS = 2_000_000
-# Sequences tried for a whole fit before a document is cut.
-FITS_TRIED = 8
 END_ID = 1
 MAX_REMEMBERED = 250_000
 TEXTS_PER_PASS = 512
@@ -105,29 +103,43 @@ def _capacities(tokens: int, size: int) -> list[int]:
 
 
 def assign(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
-    """Deal documents of these lengths: (document, start, length, sequence, offset) of each piece."""
-    room = _capacities(sum(lengths), size)
-    used, pieces = [0] * len(room), []
-    heap = [(0.0, s) for s in range(len(room))]
+    """Deal documents of these lengths: (document, start, length, sequence, offset) of each piece.
 
-    def put(doc: int, start: int, n: int, cost: float, s: int) -> None:
-        pieces.append((doc, start, n, s, used[s]))
-        used[s] += n
-        if used[s] < room[s]:
-            heapq.heappush(heap, (cost + n + n * n / size, s))
+    A document that is too long for the room in the cheapest sequence goes where it leaves the least
+    room, and is cut only if no sequence can take it whole.
+    """
+    capacity = _capacities(sum(lengths), size)
+    room, costs, pieces = capacity.copy(), [0.0] * len(capacity), []
+    heap = [(0.0, s) for s in range(len(room))]
+    # Sequences by their free room, and a number whose bits tell which rooms occur.
+    by_room: list[set[int]] = [set() for _ in range(size + 1)]
+    for s, free in enumerate(room):
+        by_room[free].add(s)
+    rooms = sum(1 << r for r in range(1, size + 1) if by_room[r])
 
     for doc in sorted(range(len(lengths)), key=lambda d: -lengths[d]):
         start, left = 0, lengths[doc]
         while left:
-            tried = [heapq.heappop(heap)]
-            while room[tried[-1][1]] - used[tried[-1][1]] < min(left, size) and heap and len(tried) < FITS_TRIED:
-                tried.append(heapq.heappop(heap))
-            fits = room[tried[-1][1]] - used[tried[-1][1]] >= min(left, size)
-            cost, s = tried.pop(-1 if fits else 0)
-            for other in tried:
-                heapq.heappush(heap, other)
-            n = min(left, room[s] - used[s])
-            put(doc, start, n, cost, s)
+            # An entry is stale once its sequence has taken more or is full.
+            while heap[0][0] != costs[heap[0][1]] or not room[heap[0][1]]:
+                heapq.heappop(heap)
+            s, whole = heap[0][1], min(left, size)
+            if room[s] < whole:
+                fitting = rooms >> whole
+                at = whole + (fitting & -fitting).bit_length() - 1 if fitting else rooms.bit_length() - 1
+                s = next(iter(by_room[at]))
+            n, free = min(left, room[s]), room[s]
+            pieces.append((doc, start, n, s, capacity[s] - free))
+            by_room[free].remove(s)
+            if not by_room[free]:
+                rooms ^= 1 << free
+            room[s] -= n
+            costs[s] += n + n * n / size
+            if room[s]:
+                if not by_room[room[s]]:
+                    rooms |= 1 << room[s]
+                by_room[room[s]].add(s)
+                heapq.heappush(heap, (costs[s], s))
             start, left = start + n, left - n
     return pieces
 

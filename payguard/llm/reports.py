@@ -16,6 +16,8 @@ from payguard.llm.page_text import extract_text
 from payguard.llm.quality import QualityModel, fit_quality, statistics
 from payguard.llm.storage import read_corpus
 
+# Words that each worker remembers while it encodes all documents.
+REMEMBERED_WORDS = 1_000_000
 # Texts scoring at least this are predicted to be good.
 GOOD_FROM = 0.3
 
@@ -50,7 +52,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document under byte-level BPE, with digests of its ids and of the decoded text."""
-    bpe = ByteBpe(spark)
+    bpe = ByteBpe(spark, remember=REMEMBERED_WORDS)
     ids = read_corpus(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
     both = ids.withColumn("decoded", bpe.decode("ids"))
     return both.select(

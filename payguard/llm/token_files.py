@@ -99,7 +99,12 @@ def scan_token_files(spark: SparkSession, path: str, separator: int, id_bytes: i
 
 
 def document_tokens(spark: SparkSession, path: str, separator: int, id_bytes: int = 2) -> DataFrame:
-    """Token counts of files written by :func:`write_token_files`, with the document ids from their lists."""
+    """Token counts of files written by :func:`write_token_files`, with the document ids from their lists.
+
+    A table without documents leaves no files, and gives no rows.
+    """
+    if not spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("path").limit(1).count():
+        return spark.createDataFrame([], "doc_id long, n_tokens long, file string, start long")
     reader = spark.read.option("lineSep", _separator_text(separator, id_bytes)).option("encoding", "ISO-8859-1")
     listed = reader.text(join_path(path, "kind=documents")).select(
         _name(F.input_file_name()).alias("file"), F.expr("try_cast(value as long)").alias("doc_id")

@@ -14,6 +14,7 @@ import corpus_pipeline
 from payguard.llm import boilerplate, chat, fingerprints, links, near_text, near_vectors, packing, quality, token_files
 from payguard.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from payguard.llm.page_text import extract_text, main_text
+from payguard.operators.graph import connected_components
 from payguard.session import work_dir
 
 DOCS = "doc_id long, text string, source string, component string"
@@ -97,7 +98,7 @@ def test_large_groups_are_compared_in_blocks(spark):
 
 def test_components_of_a_long_path(spark):
     path = spark.range(60).select((F.col("id") * 37 % 61).alias("a"), ((F.col("id") + 1) * 37 % 61).alias("b"))
-    assert {r.component for r in links.connected_components(path).collect()} == {0}
+    assert {r.component for r in connected_components(path).collect()} == {0}
 
 
 def test_near_vectors_match_brute_force(spark):
@@ -187,6 +188,25 @@ def test_boilerplate_is_judged_by_site(spark):
     assert boilerplate.drop_boilerplate_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_boilerplate_matches_brute_force_whatever_its_share_of_a_page(spark):
+    rng = random.Random(12)
+    rows = []
+    for site, (pages, template) in enumerate((n, t) for n in (30, 300, 3000) for t in (1, 2, 3, 4, 9)):
+        menu = [words(rng, 5) for _ in range(template)]
+        for _ in range(pages):
+            # A line of a section that a tenth of the pages share, and one that hardly any do.
+            some = [f"section {site}"] * (rng.random() < 0.1) + [f"rare {rng.randrange(pages)}"]
+            rows.append((len(rows), "\n".join([*menu, *some, words(rng, 5)]), f"s{site}", "c"))
+    pages, carried = {}, {}
+    for _, text, site, _ in rows:
+        pages[site] = pages.get(site, 0) + 1
+        for line in set(text.split("\n")):
+            carried[site, line] = carried.get((site, line), 0) + 1
+    many = lambda site, line: carried[site, line] >= boilerplate.MIN_PAGES and carried[site, line] > boilerplate.MAX_PAGE_SHARE * pages[site]
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: "\n".join(x for x in text.split("\n") if not many(site, x)) for i, text, site, _ in rows}
+
+
 def test_near_copies_of_an_article_are_not_boilerplate(spark):
     rng = random.Random(6)
     article, menu = [words(rng, 12) for _ in range(12)], "Home | About"
