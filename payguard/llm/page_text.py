@@ -37,6 +37,18 @@ SKIPPED_NAMES = frozenset(
     " gdpr notice sidebar widget menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus share sharing"
     " social related recommended newsletter subscribe subscription popup modal overlay footer masthead pagination".split()
 )
+# Words that such names are combined with, as in "share-buttons".
+LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container content form group icons inline item items left links list"
+    " panel posts right section signup slot stories top unit wrap wrapper".split()
+)
+# The author's own words, whatever they are named: generated heading ids repeat what the heading says.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+# A tag that begins ends open ones of these kinds, up to the nearest of those.
+ENDED_BY = {
+    "td": ("td th", "tr table"), "th": ("td th", "tr table"), "tr": ("tr", "table"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
+}
+ENDED_BY = {tag: tuple(frozenset(x.split()) for x in kinds) for tag, kinds in ENDED_BY.items()}
 # Readers may write more than the author, so most of the text is no sign that these hold the article.
 COMMENT_NAMES = frozenset("comment comments disqus".split())
 # A tag that the end of the page cuts off.
@@ -77,10 +89,19 @@ class _Page(HTMLParser):
         values = {k: v or "" for k, v in attrs}
         return "hidden" in values or values.get("role", "").lower() in SKIPPED_ROLES
 
+    def _names(self, tag: str, attrs: list) -> set[str]:
+        """Words in an element's names that speak of something other than the article.
+
+        Inside an article they count only if a name says nothing else, and never for its prose.
+        """
+        names = [{w.lower() for w in _NAME_WORDS.findall(n)} for k, v in attrs if k in ("class", "id") for n in (v or "").split()]
+        if names and ("article" in self.open[:-1] or "main" in self.open[:-1]):
+            names = [n for n in names if tag not in PROSE and n <= SKIPPED_NAMES | LAYOUT_NAMES]
+        return set().union(*names) & SKIPPED_NAMES
+
     def _mark(self, tag: str, attrs: list) -> None:
         """Note an element that holds an article, or a part that is named like something else."""
-        words = _NAME_WORDS.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id")))
-        names = {w.lower() for w in words} & SKIPPED_NAMES
+        names = self._names(tag, attrs)
         if tag == "main" or (tag == "article" and not names):
             self.articles.append((tag, self.marks))
         elif names and tag not in ("html", "body", "article"):
@@ -98,6 +119,14 @@ class _Page(HTMLParser):
             nearest = max(i for i, t in enumerate(self.open) if t == tag)
             if not any(t in CONTAINERS or t in ("ul", "ol") for t in self.open[nearest:]):
                 self._close_from(nearest)
+        if tag in ENDED_BY:
+            ended, within = ENDED_BY[tag]
+            for i in reversed(range(len(self.open))):
+                if self.open[i] in ended:
+                    self._close_from(i)
+                    break
+                if self.open[i] in within:
+                    break
         self.open.append(tag)
         if self.skipped_from is None and self._skips(tag, attrs):
             self.skipped_from, self.line = len(self.open) - 1, None
@@ -214,7 +243,10 @@ def main_text(html: str) -> str:
 
 
 def extract_text(html: Column | str) -> Column:
-    """Main text of each page of an html column; null, empty and text-free pages give an empty text."""
+    """Main text of each page of an html column; null, empty and text-free pages give an empty text.
+
+    A page is parsed as a whole, however long it is.
+    """
 
     def run(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py() or "") for p in pages], pa.string())

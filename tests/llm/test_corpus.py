@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -137,6 +138,8 @@ def test_token_files_count_every_document(spark, corpus):
     token_files.write_token_files(ids, path, 50256)
     want = {r.doc_id: r.n for r in ids.select("doc_id", (F.octet_length("ids") / 2).alias("n")).collect()}
     assert {r.doc_id: r.n_tokens for r in token_files.document_tokens(spark, path, 50256).collect()} == want
+    token_files.write_token_files(ids.where("false"), path + "-empty", 50256)
+    assert token_files.document_tokens(spark, path + "-empty", 50256).count() == 0
     place = lambda n: sorted(map(tuple, token_files.scan_token_files(spark, path + "/kind=tokens", 50256, block_tokens=n).collect()))
     assert place(7) == place(1 << 20)
 
@@ -260,6 +263,21 @@ def test_page_text_inside_wrappers_named_after_side_parts():
     assert main_text(f'<main><div class="has-sidebar"><div>{story}</div></div></main>') == want
 
 
+def test_names_inside_an_article_do_not_remove_its_prose():
+    long = "a good deal of text that makes up the story of the day"
+    page = f"""<body><main><h1>Title</h1><p>{long}</p><h2 id="related-work">Related work</h2><p class="notice">Note {long}</p>
+    <section id="social-impact"><p>Social {long}</p></section><div class="share-buttons"><p>Share this</p></div>
+    <h2 id="menu-prices">Menu prices</h2><p>{long}</p><section id="comments"><p>A reader says {long}</p></section></main></body>"""
+    assert main_text(page) == f"Title {long} Related work Note {long} Social {long} Menu prices {long}"
+
+
+def test_long_tables_with_open_cells_are_read_quickly():
+    cells = [f"cell {i} of a long table" for i in range(50_000)]
+    began = time.process_time()
+    assert main_text("<article><table><tr>" + "".join(f"<td>{c}" for c in cells) + "</table></article>") == " ".join(cells)
+    assert time.process_time() - began < 10
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some say what looks like the template's own marks.
     marks = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\| <\\\\|x <|n|>", None, "", "plain " * 30, "é漢\n"]
