@@ -7,13 +7,16 @@ small aggregate table; nothing is sampled unless the caller composes ``sample_ro
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payguard.functions.columns import is_missing
 from payguard.operators.ordering import exact_percentiles
 from payguard.schema import MONEY_COLUMNS
+from payguard.session import checkpointed
 
 CLASS_LABELS = {0: "Not Fraud", 1: "Fraud"}
 
@@ -87,35 +90,51 @@ def amount_histogram(txns: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def _pair_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(a, b, n, x, y, xx, yy, xy): sums over complete rows for every unordered pair, from one sum per column or product."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    sums = rows.agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(columns)],
+        *[F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"p{i}_{j}") for i, j in pairs],
+    )
+    parts = {"n": "n", "x": "s{0}", "y": "s{1}", "xx": "p{0}_{0}", "yy": "p{1}_{1}", "xy": "p{0}_{1}"}
+    entry = lambda i, j: F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), *[F.col(c.format(i, j)).alias(name) for name, c in parts.items()])
+    return sums.select(F.inline(F.array(*[entry(i, j) for i, j in pairs])))
+
+
+def _pair_sums_with_gaps(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The same sums where a row counts for the pairs that it has both values of."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    x, y = F.col("x"), F.col("y")
+    return rows.select(F.inline(entries)).where(x.isNotNull() & y.isNotNull()).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"), F.sum(x * y).alias("xy")
+    )
+
+
 def correlation_matrix(txns: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both values are present.
 
-    Each row fans out into one entry per unordered column pair, grouped by pair with four
-    aggregates: ``regr_sxx/syy/sxy`` come from merged central moments (stable for large
-    money values) and skip rows where either side is null. NaN is turned into null
-    first. A constant column gives a zero denominator and a null. Map-side combine
-    leaves one partial row per pair per task, so the shuffle is tiny at any scale.
+    Values are taken as distances from their column's mean, so that sums of products stay exact enough
+    for large money values. Complete rows, which are nearly all, add to one sum per pair of columns;
+    only rows with a null or NaN fan out into pairs. A constant column gives a null.
     """
-    clean = {c: F.when(is_missing(c), F.lit(None)).otherwise(F.col(c).cast("double")) for c in columns}
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), clean[a].alias("x"), clean[b].alias("y")) for a, b in pairs])
-    per = txns.select(F.inline(entries)).groupBy("a", "b").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    both = per.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), F.col("n").cast("long").alias("n"), corr.alias("corr")),
-                F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), F.col("n").cast("long").alias("n"), corr.alias("corr")),
-            )
-        )
-    )
-    # The diagonal appears twice (a, a) from the mirror; keep one.
-    return both.dropDuplicates(["col_a", "col_b"])
+    txns = checkpointed(txns.select(*[F.when(~is_missing(c), F.col(c).cast("double")).alias(c) for c in columns]))
+    means = txns.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in columns]).first()
+    moved = txns.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in columns])
+    complete = reduce(and_, [F.col(c).isNotNull() for c in columns])
+    per = _pair_sums(moved.where(complete), columns).union(_pair_sums_with_gaps(moved.where(~complete), columns))
+    per = per.groupBy("a", "b").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+
+    def spread(total: str, square: str) -> Column:
+        # What rounding leaves of a constant column counts as nothing.
+        left = F.col(square) - F.col(total) * F.col(total) / F.col("n")
+        return F.when(left > 1e-14 * F.col(square), left).otherwise(0.0)
+
+    shared = F.col("xy") - F.col("x") * F.col("y") / F.col("n")
+    corr = F.when(F.col("n") >= 2, F.try_divide(shared, F.sqrt(spread("x", "xx") * spread("y", "yy"))))
+    mirrored = F.array(*[F.struct(F.col(p).alias("col_a"), F.col(q).alias("col_b")) for p, q in (("a", "b"), ("b", "a"))])
+    return per.select(F.explode(F.array_distinct(mirrored)).alias("p"), F.col("n").cast("long").alias("n"), corr.alias("corr")).select("p.*", "n", "corr")
 
 
 def unpivot_amounts(txns: DataFrame, key: str = "txn_id", columns: list[str] = MONEY_COLUMNS) -> DataFrame:
@@ -124,8 +143,8 @@ def unpivot_amounts(txns: DataFrame, key: str = "txn_id", columns: list[str] = M
     return longf.withColumn("Value", F.col("Value") + F.lit(1.0))
 
 
-def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outlier counts that follow exactly from given quartiles."""
+def _whiskers(values: DataFrame, quartiles: DataFrame, rows: Column) -> DataFrame:
+    """Whiskers and outlier counts that follow exactly from given quartiles; ``rows`` counts those behind a value."""
     q = quartiles.withColumn("__iqr", F.col("q3") - F.col("q1"))
     # One row per Feature: a handful of rows, always small enough to broadcast.
     j = values.join(F.broadcast(q), "Feature")
@@ -142,16 +161,17 @@ def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
         F.first("q3").alias("q3"),
         wl.alias("whisker_low"),
         wh.alias("whisker_high"),
-        F.count_if((F.col("Value") < low_fence) | (F.col("Value") > high_fence)).alias("outliers"),
+        F.sum(F.when((F.col("Value") < low_fence) | (F.col("Value") > high_fence), rows).otherwise(0)).alias("outliers"),
     )
     return out.select("Feature", F.col("n").cast("long"), "q1", "median", "q3", "whisker_low", "whisker_high", F.col("outliers").cast("long"))
 
 
 def box_statistics(long_values: DataFrame) -> DataFrame:
     """Exact quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per Feature."""
-    values = long_values.select("Feature", "Value").where(~is_missing("Value"))
-    quart = exact_percentiles(values, ["Feature"], "Value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return _whiskers(values, quart)
+    # Several passes follow; they read each distinct value once, with its count.
+    values = checkpointed(long_values.where(~is_missing("Value")).groupBy("Feature", "Value").agg(F.count(F.lit(1)).alias("rows")))
+    quart = exact_percentiles(values, ["Feature"], "Value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_col="rows")
+    return _whiskers(values, quart, F.col("rows"))
 
 
 def approx_box_statistics(long_values: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -166,4 +186,4 @@ def approx_box_statistics(long_values: DataFrame, rank_error: float = 0.001) ->
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("Value", [0.25, 0.5, 0.75], accuracy).alias("__q"),
     ).select("Feature", "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
-    return _whiskers(values, quart)
+    return _whiskers(values, quart, F.lit(1))
