@@ -66,13 +66,6 @@ def fraud_probability(probability="probability") -> Column:
     return F.try_element_at(p, F.lit(2))
 
 
-def vector_fraud_probability(probability="probability") -> Column:
-    """p(fraud) from an MLlib probability vector column."""
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(_col(probability)).getItem(1)
-
-
 def is_missing(c) -> Column:
     """True when a value is null or NaN (NaN only exists for floating types)."""
     x = _col(c)

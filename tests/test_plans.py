@@ -2,7 +2,7 @@
 
 import pytest
 
-from payguard.plans import alerts, evaluation, exploration, profiling, streams, transactions
+from payguard.plans import alerts, evaluation, exploration, modelling, profiling, streams, transactions
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -35,3 +35,9 @@ def test_curve_window_is_range_partitioned(spark):
     plan = _plan(evaluation.roc_curve(spark, sf_dir("sf0.001")))
     # Every window over the predictions is partitioned by group and value range, never by group alone.
     assert "__bucket" in plan
+
+
+def test_features_read_neither_accounts_nor_load_times(spark):
+    for fn in (transactions.feature_table, modelling.modelling_features):
+        plan = _plan(fn(spark, sf_dir("sf0.001")))
+        assert "ReadSchema" in plan and not any(c in plan for c in ("nameOrig", "nameDest", "loaded_at"))
