@@ -22,13 +22,13 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm.memory import remembered
+from payguard.llm.memory import give_back, remembered
 
 # How the published ranks split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # Pre-tokens that a worker remembers, about 170 bytes each.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 
 
 def _class(category: str) -> str:
@@ -171,6 +171,7 @@ class ByteBpe:
 
         def run(texts: pa.Array) -> pa.Array:
             t = remembered(("byte bpe", width, limit, content.value), lambda: _tokenizer(content.value, width, limit))
+            give_back()
             return pa.array([t.encode(x.as_py() or "") for x in texts], pa.binary())
 
         return F.arrow_udf(run, "binary")(text)
