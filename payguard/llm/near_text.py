@@ -4,7 +4,8 @@
    and an odd sketch: a bitmap that keeps, per bit, the parity of the samples hashed to it.
 2. Documents with equal sets become one class. Bands of samples put classes into buckets, and
    buckets chain into candidate groups.
-3. Inside a candidate group the set bits of two XORed sketches estimate the overlap; pairs that
+3. Large candidate groups are split by the rarest shingles of their members.
+4. Inside a candidate group the set bits of two XORed sketches estimate the overlap; pairs that
    may reach the limit are confirmed on their full shingle sets.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payguard.llm.crowds import split_crowds
 from payguard.llm.links import Labels, bucket_links, comparison_blocks
 from payguard.llm.memory import give_back
 from payguard.llm.storage import stored
@@ -210,8 +212,10 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     heads = full.join(classes, ["node", *sets], "left_semi").dropDuplicates(["node", *sets])
 
     candidates = connected_components(bucket_links(heads, "node", "bands"))
+    texts = rows.where("node is not null")
+    candidates = split_crowds(candidates, texts, shingle_set, link_percent, BLOCK_DOCS)
     tasks = comparison_blocks(candidates, BLOCK_DOCS)
-    compared = tasks.join(heads.select("node", "sketch").dropDuplicates(["node"]), "node").join(rows.where("node is not null"), "node")
+    compared = tasks.join(heads.select("node", "sketch").dropDuplicates(["node"]), "node").join(texts, "node")
     links = compared.groupBy("component", "block").applyInArrow(confirm, "a long, b long")
     groups = connected_components(links)
 

@@ -6,13 +6,14 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payguard.llm import boilerplate, chat, fingerprints, links, near_text, near_vectors, packing, quality, token_files
+from payguard.llm import boilerplate, chat, crowds, fingerprints, links, near_text, near_vectors, packing, quality, token_files
 from payguard.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from payguard.llm.page_text import extract_text, main_text
 from payguard.operators.graph import connected_components
@@ -86,6 +87,41 @@ def test_near_duplicates_of_few_and_odd_rows(spark):
     assert near_text.near_duplicate_texts(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    rng = random.Random(12)
+    template = words(rng, 100)
+    pages = [f"{template} {words(rng, 100)}" for _ in range(300)]
+    # Near copies of some pages: a word changed at the end, or within the template.
+    pages += [p.rsplit(" ", 1)[0] + " changed" for p in pages[:20]] + [p.replace(" ", " changed ", 1) for p in pages[10:30]]
+    rows = [(i, p) for i, p in enumerate(pages)] + [(1000, ""), (1001, None), (1002, template)]
+    texts = spark.createDataFrame(rows, "node long, __text string")
+    one_group = texts.select("node", F.lit(0).cast("long").alias("component"))
+    for most in (64, 2000):
+        split = crowds.split_crowds(one_group, texts, near_text.shingle_set, 85, most).collect()
+        group = {r.node: r.component for r in split}
+        if most == 2000:
+            assert group == {i: 0 for i, _ in rows}
+            continue
+        copies = {300 + i: i for i in range(20)} | {320 + i: 10 + i for i in range(20)}
+        assert all(group[a] == group[b] for a, b in copies.items())
+        sizes = Counter(group.values())
+        assert sum(n * n for n in sizes.values()) < 20 * len(rows)
+
+
+def test_sets_at_the_limit_share_a_rare_shingle():
+    rng = np.random.default_rng(4)
+    for percent in (80, 85, 100):
+        for _ in range(300):
+            n = int(rng.integers(1, 60))
+            pool = rng.permutation(90).astype(np.uint64)
+            a, b = np.sort(pool[:n]), np.sort(pool[int(rng.integers(0, 1 + n // 8)) : n + int(rng.integers(0, 1 + n // 8))])
+            if 100 * len(np.intersect1d(a, b)) < percent * len(np.union1d(a, b)):
+                continue
+            common = np.sort(rng.permutation(90)[:30]).astype(np.uint64)
+            rare = [set(crowds._rarest(s, common, common.astype(np.int64) % 7, percent).tolist()) for s in (a, b)]
+            assert rare[0] & rare[1]
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     pairs = spark.range(50).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
     rows = links.comparison_blocks(pairs, 8).collect()
