@@ -52,8 +52,8 @@ def split_crowds(groups: DataFrame, texts: DataFrame, shingle_set: Callable, lin
 
     ``groups`` has (node, component), ``texts`` has (node, __text). Members that share no rare shingle
     with another one have no partner, and no row in the result. A task reads at most about ``most`` texts.
+    Both tables are read several times, so they should be stored ones.
     """
-    groups = stored(groups, "candidates")
     crowds = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > most)
     if crowds.isEmpty():
         return groups

@@ -211,8 +211,9 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stored(full.groupBy(*sets).agg(F.min("node").alias("node")), "shingle-classes")
     heads = full.join(classes, ["node", *sets], "left_semi").dropDuplicates(["node", *sets])
 
-    candidates = connected_components(bucket_links(heads, "node", "bands"))
-    texts = rows.where("node is not null")
+    candidates = stored(connected_components(bucket_links(heads, "node", "bands")), "candidates")
+    # Splitting and comparing read the candidates' texts only, not those of all documents again.
+    texts = stored(candidates.select("node").join(rows, "node"), "candidate-texts")
     candidates = split_crowds(candidates, texts, shingle_set, link_percent, BLOCK_DOCS)
     tasks = comparison_blocks(candidates, BLOCK_DOCS)
     compared = tasks.join(heads.select("node", "sketch").dropDuplicates(["node"]), "node").join(texts, "node")
