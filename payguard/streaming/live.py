@@ -36,7 +36,9 @@ def start_alert_kpis(scored: DataFrame, sink_path: str, checkpoint: str, forget_
         scored = scored.withWatermark("timestamp", forget_after)
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.coalesce(1).write.mode("overwrite").parquet(join_path(sink_path, f"batch={batch_id}"))
+        # The few changed hours go into one file. Merging the partitions without a shuffle would have one task
+        # hold the hash tables of all of them.
+        changed.repartition(1).write.mode("overwrite").parquet(join_path(sink_path, f"batch={batch_id}"))
 
     w = hourly_counts(scored).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()

@@ -83,3 +83,15 @@ def test_hours_far_behind_are_final_when_asked(spark):
         send(spark, source, rows)
         live.start_alert_kpis(stream(spark, source), sink, checkpoint, forget_after="3 hours").awaitTermination()
     assert {r.hour.hour: r.total for r in live.read_alert_kpis(spark, sink).collect()} == {1: 1, 8: 1, 9: 1}
+
+
+def test_hourly_counts_are_kept_by_many_tasks(spark):
+    base = tempfile.mkdtemp(prefix="payguard-tasks-")
+    source, sink, checkpoint = (os.path.join(base, n) for n in ("source", "sink", "checkpoint"))
+    send(spark, source, [(0, i, at(i), 0.0, 0) for i in range(20)])
+    query = live.start_alert_kpis(stream(spark, source), sink, checkpoint)
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
