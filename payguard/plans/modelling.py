@@ -163,7 +163,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced L2 logistic regression on standardised training features; one row per coefficient."""
-    rows = logistic_training_rows(spark, data_dir)
+    # The statistics, the weights and the fit each read the rows, so they are joined and de-duplicated once.
+    rows = checkpointed(logistic_training_rows(spark, data_dir))
     stats = models.standardization_stats(rows)
     train = sampling.class_weights(models.standardize(rows, stats), "label")
     model = models.fit_logistic(train)

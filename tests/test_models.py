@@ -144,3 +144,21 @@ def test_logistic_pipeline_scores_plain_features(spark):
 
 def test_metrics_never_stored_read_as_none(spark):
     assert files.load_metrics(spark, os.path.join(tempfile.mkdtemp(), "absent"), "n long") is None
+
+
+def test_logistic_training_rows_are_made_once(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    def rows(*_):
+        # Features are made up for the test.
+        df = spark.range(200).select((F.col("id") % 2).cast("int").alias("label"), *[F.rand(i).alias(c) for i, c in enumerate(FEATURE_COLUMNS)])
+        return df.mapInArrow(seen, df.schema)
+
+    monkeypatch.setattr(modelling, "logistic_training_rows", rows)
+    assert modelling.train_logistic(spark, "").count() == len(FEATURE_COLUMNS) + 1
+    assert made.value == 200
