@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_transactions(df: DataFrame, columns: list[str] | None = None, key: str = "txn_id") -> DataFrame:
+def distinct_transactions(df: DataFrame, columns: list[str] | None = None, key: str = "txn_id", tasks: int | None = None) -> DataFrame:
     """Keep one stored row per ``key``.
 
     Only ``columns`` (plus the key) are carried through the shuffle, so a report that
     needs two columns shuffles two columns. Copies are identical, so which copy
     survives does not matter, and comparing whole rows lets Spark aggregate by hash.
+
+    Adaptive execution merges the result into few tasks. Give the number of ``tasks`` to keep
+    if each row takes much more memory in the next step.
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
+    if tasks:
+        df = df.repartition(tasks, key)
     return df.distinct()
 
 

@@ -10,12 +10,11 @@ from payguard.operators.ordering import running_totals
 from payguard.session import checkpointed
 
 
-def _value_counts(df: DataFrame, columns: list[str], side: str) -> DataFrame:
-    """(feature, value, stored, live) with the rows of one side counted; missing values as null."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+def _values(df: DataFrame, columns: list[str], side: str) -> DataFrame:
+    """(position, value, stored, live) for each column of each row, with 1 for its side; missing values as null."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
     values = df.select(F.inline(pairs)).withColumn("value", F.when(~is_missing("value"), F.col("value")))
-    counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select("feature", "value", *[(F.col("n") if s == side else F.lit(0).cast("long")).alias(s) for s in ("stored", "live")])
+    return values.withColumns({s: F.lit(int(s == side)).cast("long") for s in ("stored", "live")})
 
 
 def distribution_distance(stored: DataFrame, live: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,18 +26,21 @@ def distribution_distance(stored: DataFrame, live: DataFrame, columns: list[str]
     frequent value nor a long column ends up in one task.
     """
     sides = ("stored", "live")
-    both = _value_counts(stored, columns, "stored").union(_value_counts(live, columns, "live"))
-    counts = checkpointed(both.groupBy("feature", "value").agg(*[F.sum(s).alias(s) for s in sides]))
+    both = _values(stored, columns, "stored").union(_values(live, columns, "live"))
+    counts = both.groupBy("position", "value").agg(*[F.sum(s).alias(s) for s in sides])
+    # The rows lie like this already. Asking for it keeps adaptive execution from merging the counts into few, large tasks.
+    parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpointed(counts.repartition(parts, "position", "value"))
 
     there = F.col("value").isNotNull()
-    sizes = counts.groupBy("feature").agg(
+    sizes = counts.groupBy("position").agg(
         *[F.sum(F.when(there, F.col(s)).otherwise(0)).alias(f"n_{s}") for s in sides],
         *[F.sum(F.when(there, 0).otherwise(F.col(s))).alias(f"missing_{s}") for s in sides],
     )
-    ranked = running_totals(counts.where(there), ["feature"], "value", list(sides))
+    ranked = running_totals(counts.where(there), ["position"], "value", list(sides))
     share = lambda s: F.try_divide(F.col(f"cum_{s}").cast("double"), F.col(f"total_{s}").cast("double"))
-    distance = ranked.groupBy("feature").agg(F.max(F.abs(share("stored") - share("live"))).alias("distance"))
+    distance = ranked.groupBy("position").agg(F.max(F.abs(share("stored") - share("live"))).alias("distance"))
 
-    names = stored.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
-    out = names.join(sizes, "feature", "left").join(distance, "feature", "left")
+    names = stored.sparkSession.createDataFrame(list(enumerate(columns)), "position int, feature string")
+    out = names.join(sizes, "position", "left").join(distance, "position", "left")
     return out.select("feature", *[F.coalesce(f"{k}_{s}", F.lit(0)).cast("long").alias(f"{k}_{s}") for k in ("n", "missing") for s in sides], "distance")

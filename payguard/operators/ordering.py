@@ -113,7 +113,7 @@ def running_totals(
     if splits is None:
         splits = quantile_splits(df, order_col, buckets)
     x = df.withColumn("__rt_ord", F.col(order_col).cast("double"))
-    x = value_range(x, "__rt_ord", splits, "__bucket").drop("__rt_ord")
+    x = value_range(x, "__rt_ord", splits, "__bucket").drop("__rt_ord").withColumn("__bucket", F.col("__bucket").cast("int"))
 
     totals = x.groupBy(*group_cols, "__bucket").agg(*[F.sum(c).alias(f"__bt_{c}") for c in sum_cols])
     border = F.col("__bucket").desc() if descending else F.col("__bucket").asc()
@@ -125,7 +125,10 @@ def running_totals(
         *[F.coalesce(F.sum(f"__bt_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
         *[F.sum(f"__bt_{c}").over(whole).alias(f"{total_prefix}{c}") for c in sum_cols],
     )
-    joined = _null_safe_join(x, offsets, list(group_cols) + ["__bucket"])
+    keys = [*group_cols, "__bucket"]
+    # A given number of partitions keeps adaptive execution from merging many ranges into one task's sort.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = _null_safe_join(x, offsets, keys).repartition(parts, *keys)
 
     o = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = (

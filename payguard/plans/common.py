@@ -11,8 +11,10 @@ from payguard.sources.tables import read_transfers
 DISTINCT_TRANSFERS_SQL = "SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1"
 
 
-def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
-    """One row per transaction, carrying only ``columns`` (plus ``txn_id``).
+def transactions(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, where: Column | None = None, tasks: int | None = None
+) -> DataFrame:
+    """One row per transaction, carrying only ``columns`` (plus ``txn_id``), in ``tasks`` partitions if given.
 
     ``where`` is applied before de-duplication: copies of a transaction are identical,
     so the result is the same, and the predicate reaches the Parquet scan (Catalyst
@@ -21,4 +23,4 @@ def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None =
     raw = read_transfers(spark, data_dir)
     if where is not None:
         raw = raw.where(where)
-    return distinct_transactions(raw, columns)
+    return distinct_transactions(raw, columns, tasks=tasks)

@@ -28,7 +28,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Every readable message counts, sent again or not. A large distance says that the model
     should be trained anew.
     """
-    kept = features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS))
+    # Each transaction becomes eleven values to count, so many tasks share them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = features.feature_table(transactions(spark, data_dir, MODEL_INPUT_COLUMNS, tasks=tasks))
     live = features.derive_features(decode(read_messages(spark, data_dir)).where("reason is null"))
     return drift.distribution_distance(kept, live, FEATURE_COLUMNS)
 

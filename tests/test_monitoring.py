@@ -10,7 +10,9 @@ from tests.conftest import sf_dir
 from pyspark.sql import functions as F
 
 from payguard.operators import models
+from payguard.operators.dedupe import distinct_transactions
 from payguard.operators.drift import distribution_distance
+from payguard.operators.ordering import running_totals
 from payguard.plans import monitoring
 from payguard.schema import TABLE_SCHEMAS
 from payguard.streaming import jobs
@@ -43,6 +45,15 @@ def test_distance_of_empty_tables(spark):
     assert [tuple(r) for r in distribution_distance(none, none, ["x"]).collect()] == [("x", 0, 0, 0, 0, None)]
 
 
+def test_ranges_and_transactions_stay_in_many_tasks(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = spark.range(1000).select((F.col("id") % 3).cast("int").alias("g"), F.col("id").cast("double").alias("v"), F.lit(1).alias("n"))
+    assert running_totals(values, ["g"], "v", ["n"]).rdd.getNumPartitions() == parts
+    twice = spark.range(100).withColumnRenamed("id", "txn_id").withColumn("amount", F.lit(1.0))
+    once = distinct_transactions(twice.union(twice), tasks=parts)
+    assert (once.rdd.getNumPartitions(), once.count()) == (parts, 100)
+
+
 def test_ingest_keeps_each_transaction_once_over_restarts(spark):
     base = tempfile.mkdtemp(prefix="payguard-ingest-")
     source, sink, state = (os.path.join(base, n) for n in ("source", "sink", "state"))
