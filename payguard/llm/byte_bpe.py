@@ -29,17 +29,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # Pre-tokens that a worker remembers, about 170 bytes each.
 MAX_REMEMBERED = 250_000
+# Characters below this, nearly all in use, are found in a class by one lookup. Those from here on,
+# such as emoji, are sought range by range, and so is every character that ends a word.
+BASIC_END = 0x10000
 
 
-def _class(category: str) -> str:
-    """Characters of a Unicode category as ranges, which Python's own, faster ``re`` understands."""
-    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+def _class(category: str, end: int) -> str:
+    """Characters of a Unicode category below ``end`` as ranges, which Python's own, faster ``re`` understands."""
+    every = "".join(chr(c) for c in range(end) if not 0xD800 <= c < 0xE000)
     return "".join(f"{re.escape(run[0][0])}-{re.escape(run[0][-1])}" for run in regex.finditer(category + "+", every))
 
 
-def splitter() -> re.Pattern:
-    """The split pattern for ``re``. Words come first, as most pre-tokens are words."""
-    letter, number = _class(r"\p{L}"), _class(r"\p{N}")
+def splitter(end: int = 0x110000) -> re.Pattern:
+    """The split pattern for ``re``, for texts of characters below ``end``. Words come first, as most pre-tokens are words."""
+    letter, number = _class(r"\p{L}", end), _class(r"\p{N}", end)
     return re.compile(
         rf" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{_SPACE}{letter}{number}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
     )
@@ -91,7 +94,12 @@ class Tokenizer:
         self.hash = PerfectHash(tokens)
         self.packed = [np.array(ranks[t], self.kind).tobytes() for t in tokens]
         self.text_of = {i: t for t, i in ranks.items()}
-        self.split, self.pieces = splitter().findall, _Remembered(self._piece, remember)
+        self.split_any, self.split_basic = splitter().findall, splitter(BASIC_END).findall
+        self.beyond_basic = re.compile(f"[{chr(BASIC_END)}-{chr(0x10FFFF)}]").search
+        self.pieces = _Remembered(self._piece, remember)
+
+    def split(self, text: str) -> list[str]:
+        return self.split_any(text) if self.beyond_basic(text) else self.split_basic(text)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))

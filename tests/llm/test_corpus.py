@@ -6,15 +6,17 @@ import os
 import random
 import re
 import time
+import timeit
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from payguard.llm import boilerplate, chat, crowds, fingerprints, links, near_text, near_vectors, packing, quality, token_files
-from payguard.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from payguard.llm.byte_bpe import BASIC_END, SPLIT_PATTERN, ByteBpe, Tokenizer
 from payguard.llm.page_text import extract_text, main_text
 from payguard.operators.graph import connected_components
 from payguard.session import work_dir
@@ -167,6 +169,19 @@ def test_bpe_equals_the_public_encoder_and_decodes(spark, corpus):
         assert np.frombuffer(bytes(r.ids), "<u4").tolist() == public.encode_ordinary(text) and bytes(r.back) == text.encode()
 
 
+def test_bpe_splits_like_the_published_pattern_and_faster_without_rare_characters():
+    # Texts are made up for the test.
+    plain = "It's  12 more words,\n\n \tÜber 'll ⅷ٣ 日本語 naïve\u3000 x\x85 end  "
+    rare = plain + "\U0001f600\U0001f600 \U0001d400b\U0001d7ce1 \U00020000! 's" + plain
+    every = " ".join(f"{chr(c)}a{chr(c)}1" for c in range(BASIC_END) if not 0xD800 <= c < 0xE000)
+    t = Tokenizer({bytes([b]): b for b in range(256)}, 2)
+    for text in ("", plain, rare, every):
+        assert t.split(text) == regex.findall(SPLIT_PATTERN, text)
+    words = "some words of a text " * 5000
+    fast, slow = (min(timeit.repeat(lambda: t.split(x), number=1, repeat=5)) for x in (words, words + "\U0001f600"))
+    assert fast < 0.7 * slow
+
+
 def test_token_files_count_every_document(spark, corpus):
     docs, texts = corpus
     bpe, path = ByteBpe(spark, id_bytes=2), work_dir(spark, "token-file-test")
