@@ -49,11 +49,16 @@ class ModelNotFoundError(FileNotFoundError):
     """No saved model exists at the given path."""
 
 
-def require_two_classes(df: DataFrame, label: str = "label") -> None:
-    """Fail clearly when the training rows do not hold both classes (one tiny aggregate)."""
-    row = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1")).first()
+def require_two_classes(df: DataFrame, label: str = "label") -> DataFrame:
+    """Fail clearly when the training rows do not hold both classes (one tiny aggregate).
+
+    Returns the rows with the number of classes noted on the label, which saves a classifier from
+    reading all rows to find it.
+    """
+    row = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1"), F.max(label).alias("top")).first()
     if row is None or row["n0"] == 0 or row["n1"] == 0:
         raise OneClassError(f"training input needs both classes; got {row['n0'] if row else 0} normal and {row['n1'] if row else 0} fraud rows")
+    return df.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": int(row["top"]) + 1}})
 
 
 def forest(params: dict | None = None, weight_col: str | None = "classWeight") -> RandomForestClassifier:
@@ -70,9 +75,8 @@ def fit_forest(train: DataFrame, params: dict | None = None, weight_col: str | N
     The saved pipeline carries its own assembler (``keep`` mode), so batch, stream and
     ad-hoc scoring feed it the same feature columns.
     """
-    require_two_classes(train)
     pipe = Pipeline(stages=[feat.assembler("keep"), forest(params, weight_col)])
-    return pipe.fit(train)
+    return pipe.fit(require_two_classes(train))
 
 
 def tune_forest(train: DataFrame, folds: int = 3, fold_col: str = "fold", parallelism: int = 4) -> tuple[PipelineModel, list[tuple]]:
@@ -81,7 +85,7 @@ def tune_forest(train: DataFrame, folds: int = 3, fold_col: str = "fold", parall
     Returns the best combination fitted on all rows, as a pipeline that scores plain features, and
     rows of (numTrees, maxDepth, avg_aupr, chosen) in grid order. Ties go to the earlier entry.
     """
-    require_two_classes(train)
+    train = require_two_classes(train)
     assembler, rf = feat.assembler("keep"), forest()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderPR", numBins=0)
     cv = CrossValidator(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payguard.functions.columns import unit_hash
 from payguard.operators.ordering import rank_cutoff
+from payguard.session import checkpointed
 
 DEFAULT_SEED = 42
 DEFAULT_CAP = 292_000
@@ -88,9 +89,10 @@ def class_weights(df: DataFrame, label: str = "label", weight_col: str = "classW
     """Balanced weights ``n / (2 * n_c)``: each present class's rows together weigh n / 2.
 
     The class counts are one tiny grouped aggregate (one row per label value), joined
-    back with a broadcast.
+    back with a broadcast. They are stored at once, as a model fit reads its rows several
+    times and would count them anew each time.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__nc"))
     counts = counts.withColumn("__n", F.sum("__nc").over(Window.partitionBy()))
-    counts = counts.select(label, (F.col("__n") / (F.lit(2.0) * F.col("__nc"))).alias(weight_col))
+    counts = checkpointed(counts.select(label, (F.col("__n") / (F.lit(2.0) * F.col("__nc"))).alias(weight_col)))
     return df.join(F.broadcast(counts), label, "left")

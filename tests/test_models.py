@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.operators import models
+from payguard.operators import models, sampling
 from payguard.plans import evaluation, modelling, streams
 from payguard.schema import FEATURE_COLUMNS
 from payguard.sources import files
@@ -53,6 +53,20 @@ def test_one_class_training_is_rejected(spark):
         models.require_two_classes(df)
 
 
+def test_weighted_rows_are_counted_once_and_know_their_classes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(label):
+        read.add(1)
+        return label
+
+    rows = spark.range(50).select(F.udf(seen, "int")((F.col("id") % 5 == 0).cast("int")).alias("label"))
+    weighted = sampling.class_weights(rows, "label")
+    counted = read.value
+    assert len(weighted.collect()) == 50 and read.value == counted + 50
+    assert models.require_two_classes(weighted).schema["label"].metadata["ml_attr"]["num_vals"] == 2
+
+
 def test_logistic_matches_newton_solution(spark):
     rng = np.random.default_rng(0)
     n = 400
