@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -23,5 +25,9 @@ def remembered(key, make: Callable):
 
 
 def give_back() -> None:
-    """Return to the system what Arrow keeps of batches that are done with, about 100 MB a worker."""
+    """Return to the system what Arrow and the C library keep of batches that are done with, about 100 MB a worker."""
     pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call; others return memory by themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)

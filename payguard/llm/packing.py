@@ -25,52 +25,88 @@ SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
 GROUP_TOKENS = 2_000_000
 END_ID = 1
-MAX_REMEMBERED = 250_000
+# Words, and as many parts of words, that a worker remembers.
+MAX_REMEMBERED = 100_000
 TEXTS_PER_PASS = 512
+# Texts whose words are looked up at a time; each word is an object of its own meanwhile.
+TEXTS_PER_LOOKUP = 256
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class _Repeated(dict):
+    """Values of the keys that came up in two calls at least; most words of a corpus come up only once."""
+
+    def __init__(self):
+        # Hashes of the keys met so far. Two keys that share a place only let one of them in early.
+        self.met = np.zeros(1 << 22, bool)
+
+    def settle(self, new: dict) -> None:
+        """Drop those of the ``new`` entries that are not worth their memory."""
+        again = [False] * len(new)
+        if len(self) - len(new) < MAX_REMEMBERED:
+            places = np.fromiter(map(hash, new), np.int64, len(new)) % len(self.met)
+            again = self.met[places].tolist()
+            self.met[places] = True
+        for key, keep in zip(new, again):
+            if not keep:
+                del self[key]
+
+
 class _WordIds:
-    """Packed ids of white-space separated words, remembered for words met early.
+    """Packed ids of white-space separated words, remembered for words that come up again.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
     words in order. It also ignores case and parts letters from the punctuation after them, so a word
     not seen yet can often be put together from its letters and its punctuation.
     """
 
-    # Letters whose lower case is the same wherever they stand, then punctuation.
-    _letters = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\\[-`{-~]*)")
+    # Letters whose lower case is the same wherever they stand, then punctuation; or any other word.
+    _word = re.compile("^(?:([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\\[-`{-~]*)|(.*))$", re.MULTILINE)
 
     def __init__(self, content: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.words, self.parts = Tokenizer.from_str(content), {}, {}
+        self.tokenizer, self.words, self.parts = Tokenizer.from_str(content), _Repeated(), _Repeated()
+        # Which ids end a word, if the vocabulary tells.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         words, known = [t.encode().split() for t in texts], self.words
-        new = self._new([w for w in set().union(*words) if w not in known])
+        missing = [w for w in set().union(*words) if w not in known]
+        new = dict(zip(missing, self._new(missing)))
         known.update(new)
         ids = [b"".join(map(known.__getitem__, w)) + end for w in words]
-        if len(known) > MAX_REMEMBERED:
-            for w in new:
-                del known[w]
+        known.settle(new)
         return ids
 
-    def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        split, parts = {}, self.parts
-        for w in words:
-            text = w.decode()
-            m = self._letters.fullmatch(text)
-            split[w] = (m[1].lower(), m[2]) if m else (text, "")
-        missing = [p for p in {p for pair in split.values() for p in pair} if p not in parts]
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {p: struct.pack(f"<{len(ids)}I", *ids) for p, ids in zip(missing, (e.ids for e in found))}
-        if len(parts) + len(new) <= MAX_REMEMBERED:
-            parts.update(new)
-        get = lambda p: parts[p] if p in parts else new[p]
-        return {w: get(a) + get(b) for w, (a, b) in split.items()}
+    def _new(self, words: list[bytes]) -> list[bytes]:
+        if not words:
+            return []
+        letters, marks, others = zip(*self._word.findall(b"\n".join(words).decode()))
+        letters, parts = "\n".join(letters).lower().split("\n"), self.parts
+        new = self._plain([p for p in set(letters) if p and p not in parts])
+        new |= self._each([p for p in {"", *marks, *others} if p not in parts])
+        parts.update(new)
+        ids = [parts[a] + parts[b] + parts[c] for a, b, c in zip(letters, marks, others)]
+        parts.settle(new)
+        return ids
+
+    def _plain(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters only, encoded as one text and parted where words end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(stops) != len(words):
+            return self._each(words)
+        data = ids.tobytes()
+        return {w: data[a:b] for w, a, b in zip(words, [0, *stops], stops)}
+
+    def _each(self, parts: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return {p: struct.pack(f"<{len(e.ids)}I", *e.ids) for p, e in zip(parts, found)}
 
 
 def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[pa.Array], list[bytes]]:
@@ -86,8 +122,8 @@ def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Call
     def encode(texts: pa.Array) -> list[bytes]:
         t = remembered(("word ids", content.value), lambda: _WordIds(content.value))
         end, out = np.array([END_ID], "<u4").tobytes(), []
-        for at in range(0, len(texts), TEXTS_PER_PASS):
-            out += t.encode([x or "" for x in texts.slice(at, TEXTS_PER_PASS).to_pylist()], end)
+        for at in range(0, len(texts), TEXTS_PER_LOOKUP):
+            out += t.encode([x or "" for x in texts.slice(at, TEXTS_PER_LOOKUP).to_pylist()], end)
         return out
 
     return encode
@@ -194,6 +230,8 @@ def pack(
                     give_back()
         if held:
             yield packed()
+            held = []
+        give_back()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(content_col).alias("content"))
     return rows.mapInArrow(run, _PIECES)

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out labels, on rows made up here."""
 
 import base64
+import ctypes
 import hashlib
 import os
 import random
@@ -15,7 +16,7 @@ import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payguard.llm import boilerplate, chat, crowds, fingerprints, links, near_text, near_vectors, packing, quality, token_files
+from payguard.llm import boilerplate, chat, crowds, fingerprints, links, memory, near_text, near_vectors, packing, quality, token_files
 from payguard.llm.byte_bpe import BASIC_END, SPLIT_PATTERN, ByteBpe, Tokenizer
 from payguard.llm.page_text import extract_text, main_text
 from payguard.operators.graph import connected_components
@@ -213,6 +214,29 @@ def test_packing_keeps_every_token_without_padding(spark, corpus):
         assert [a for a, _ in sorted(spans)] == [0, *ends[:-1]] and ends[-1] <= 2048 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_word_ids_remember_only_words_that_come_up_again():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        ids = packing._WordIds(f.read())
+    rng = random.Random(8)
+    common = words(rng, 50)
+    # Made up for this test, with a marker, accents and punctuation that tokenizers treat in special ways.
+    texts = [f"{common} {words(rng, 200)} É{i}x, it's <|endoftext|> ΑΣ. e\u0301 a..b" for i in range(40)]
+    got = [t for text in texts for t in ids.encode([text], b"")]
+    assert [np.frombuffer(t, "<u4").tolist() for t in got] == [e.ids for e in ids.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    every = Counter(w for t in texts for w in set(t.encode().split()))
+    assert {w for w, n in every.items() if n > 2} <= set(ids.words)
+    assert len(ids.words) < sum(n > 1 for n in every.values()) + 50 < len(every) / 2
+
+
+@pytest.mark.skipif(not hasattr(ctypes.CDLL(None), "malloc_trim"), reason="needs the GNU C library")
+def test_memory_between_objects_in_use_is_given_back():
+    used = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    blocks = [np.ones(20_000, np.uint8) for _ in range(10_000)]
+    full, blocks = used(), blocks[::100]
+    memory.give_back()
+    assert full - used() > 100_000_000 and len(blocks) == 100
+
+
 def test_fingerprints_add_up(spark):
     rows = [("b one\nb two", "extra line"), ("", ""), ("x", "x\ny")]
     df = spark.createDataFrame(rows, "a string, b string")
