@@ -25,11 +25,13 @@ SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, so a task holds a few dozen MB.
 GROUP_TOKENS = 2_000_000
 END_ID = 1
-# Words, and as many parts of words, that a worker remembers.
+# Words, and as many parts of words, that a worker remembers unless told otherwise.
 MAX_REMEMBERED = 100_000
-TEXTS_PER_PASS = 512
-# Texts whose words are looked up at a time; each word is an object of its own meanwhile.
+# Texts whose words are looked up at a time unless told otherwise; each word is an object of its own meanwhile.
 TEXTS_PER_LOOKUP = 256
+TEXTS_PER_PASS = 2048
+# A group may end after every so many texts.
+GROUP_STEP = 512
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -37,14 +39,15 @@ _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, se
 class _Repeated(dict):
     """Values of the keys that came up in two calls at least; most words of a corpus come up only once."""
 
-    def __init__(self):
+    def __init__(self, limit: int):
+        self.limit = limit
         # Hashes of the keys met so far. Two keys that share a place only let one of them in early.
         self.met = np.zeros(1 << 22, bool)
 
     def settle(self, new: dict) -> None:
         """Drop those of the ``new`` entries that are not worth their memory."""
         again = [False] * len(new)
-        if len(self) - len(new) < MAX_REMEMBERED:
+        if len(self) - len(new) < self.limit:
             places = np.fromiter(map(hash, new), np.int64, len(new)) % len(self.met)
             again = self.met[places].tolist()
             self.met[places] = True
@@ -64,11 +67,11 @@ class _WordIds:
     # Letters whose lower case is the same wherever they stand, then punctuation; or any other word.
     _word = re.compile("^(?:([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\\[-`{-~]*)|(.*))$", re.MULTILINE)
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, remember: int = MAX_REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.words, self.parts = Tokenizer.from_str(content), _Repeated(), _Repeated()
+        self.tokenizer, self.words, self.parts = Tokenizer.from_str(content), _Repeated(remember), _Repeated(remember)
         # Which ids end a word, if the vocabulary tells.
         suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -109,21 +112,24 @@ class _WordIds:
         return {p: struct.pack(f"<{len(e.ids)}I", *e.ids) for p, e in zip(parts, found)}
 
 
-def word_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[pa.Array], list[bytes]]:
+def word_encoder(
+    spark: SparkSession, tokenizer_path: str | None = None, remember: int = MAX_REMEMBERED, at_once: int = TEXTS_PER_LOOKUP
+) -> Callable[[pa.Array], list[bytes]]:
     """Function from texts to token ids, packed as little-endian unsigned 32-bit integers.
 
     Every text's ids are followed by the end id; null and empty texts give just that.
     ``tokenizer_path`` names a tokenizer file whose words never join across white space; the
-    driver reads and broadcasts it.
+    driver reads and broadcasts it. Each worker remembers the ids of ``remember`` words and looks up the
+    words of ``at_once`` texts together; more of either take memory and save encoding words again.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         content = spark.sparkContext.broadcast(f.read())
 
     def encode(texts: pa.Array) -> list[bytes]:
-        t = remembered(("word ids", content.value), lambda: _WordIds(content.value))
+        t = remembered(("word ids", remember, content.value), lambda: _WordIds(content.value, remember))
         end, out = np.array([END_ID], "<u4").tobytes(), []
-        for at in range(0, len(texts), TEXTS_PER_LOOKUP):
-            out += t.encode([x or "" for x in texts.slice(at, TEXTS_PER_LOOKUP).to_pylist()], end)
+        for at in range(0, len(texts), at_once):
+            out += t.encode([x or "" for x in texts.slice(at, at_once).to_pylist()], end)
         return out
 
     return encode
@@ -220,14 +226,15 @@ def pack(
         for batch in batches:
             for at in range(0, len(batch), TEXTS_PER_PASS):
                 part = batch.slice(at, TEXTS_PER_PASS)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
-                    if ids:
-                        held.append((doc_id, ids))
-                        tokens += len(ids) // 4
-                if tokens >= GROUP_TOKENS:
-                    yield packed()
-                    held, tokens = [], 0
-                    give_back()
+                encoded = list(zip(part.column(0).to_pylist(), encode(part.column(1))))
+                for step in range(0, len(encoded), GROUP_STEP):
+                    new = [(doc_id, ids) for doc_id, ids in encoded[step : step + GROUP_STEP] if ids]
+                    held += new
+                    tokens += sum(len(ids) // 4 for _, ids in new)
+                    if tokens >= GROUP_TOKENS:
+                        yield packed()
+                        held, tokens = [], 0
+                        give_back()
         if held:
             yield packed()
             held = []

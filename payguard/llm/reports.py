@@ -18,6 +18,8 @@ from payguard.llm.storage import read_corpus
 
 # Words that each worker remembers while it encodes all documents.
 REMEMBERED_WORDS = 1_000_000
+# Words that each worker remembers while it packs all documents, and texts that it looks up together.
+PACKED_WORDS, PACKED_TEXTS = 300_000, 2048
 # Texts scoring at least this are predicted to be good.
 GOOD_FROM = 0.3
 
@@ -77,7 +79,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the packed training sequences, with a checksum of each piece's ids."""
     docs = read_corpus(spark, data_dir, "documents")
-    pieces = pack(docs, word_encoder(spark))
+    pieces = pack(docs, word_encoder(spark, remember=PACKED_WORDS, at_once=PACKED_TEXTS))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
