@@ -10,6 +10,7 @@ sum inside each range is a window over that range only.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -35,14 +36,21 @@ def quantile_splits(df: DataFrame, col: str, buckets: int | None = DEFAULT_BUCKE
     One distributed pass with a bounded sketch per task; only ``buckets`` numbers
     come back to the driver.
     """
+    return splits_by_column(df, [col], buckets)[0]
+
+
+def splits_by_column(df: DataFrame, columns: list[str], buckets: int | None = DEFAULT_BUCKETS, rank_error: float | None = None) -> list[list[float]]:
+    """The :func:`quantile_splits` of several columns, from one pass over all of them.
+
+    A larger ``rank_error`` makes the ranges less even and each task's sketches smaller.
+    """
     if buckets is None:
         buckets = default_buckets(df)
     if buckets <= 1:
-        return [-math.inf, math.inf]
+        return [[-math.inf, math.inf] for _ in columns]
     probs = [i / buckets for i in range(1, buckets)]
-    qs = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (4 * buckets))
-    inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
-    return [-math.inf] + inner + [math.inf]
+    found = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).approxQuantile(columns, probs, rank_error or 1.0 / (4 * buckets))
+    return [[-math.inf, *sorted({q for q in qs if q is not None and math.isfinite(q)}), math.inf] for qs in found]
 
 
 def value_range(df: DataFrame, value_col: str, splits: list[float], out: str) -> DataFrame:
@@ -141,6 +149,37 @@ def running_totals(
     ).drop("__bucket", *[f"__off_{c}" for c in sum_cols])
 
 
+def narrowed_counts(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    range_col: str,
+    sum_cols: list[str],
+    mark_open: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Sums of ``sum_cols`` per group and value, with values kept apart only in the ranges that matter.
+
+    ``range_col`` numbers value ranges in rising order and is null for a null value. ``mark_open`` gets one row per
+    group and range, with the sums below the range (``before_<c>``), up to its end (``upto_<c>``) and over the
+    group (``total_<c>``), and adds the flag ``open``. All values of a range that isn't open count at
+    its largest value. So running totals stay exact at every value that is left, and most rows fold before the shuffle.
+    """
+    keys = [*group_cols, range_col]
+    ranges = df.where(F.col(range_col).isNotNull()).groupBy(*keys).agg(
+        F.max(value_col).alias("__top"), *[F.sum(c).alias(f"__in_{c}") for c in sum_cols]
+    )
+    group = Window.partitionBy(*group_cols)
+    upto = group.orderBy(range_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.select(
+        "*", *[F.sum(f"__in_{c}").over(upto).alias(f"upto_{c}") for c in sum_cols], *[F.sum(f"__in_{c}").over(group).alias(f"total_{c}") for c in sum_cols]
+    )
+    ranges = mark_open(ranges.withColumns({f"before_{c}": F.col(f"upto_{c}") - F.col(f"__in_{c}") for c in sum_cols}))
+    # One row per group and range at most, however long the table is.
+    placed = df.join(F.broadcast(ranges.select(*keys, "__top", "open")), keys, "left")
+    value = F.when(F.col("open"), F.col(value_col)).otherwise(F.col("__top"))
+    return placed.withColumn(value_col, value).groupBy(*group_cols, value_col).agg(*[F.sum(c).alias(c) for c in sum_cols])
+
+
 def exact_percentiles(
     values: DataFrame,
     group_cols: list[str],

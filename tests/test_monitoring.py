@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import sf_dir
 from pyspark.sql import functions as F
 
-from payguard.operators import models
+from payguard.operators import drift, models
 from payguard.operators.dedupe import distinct_transactions
 from payguard.operators.drift import distribution_distance
 from payguard.operators.ordering import running_totals
@@ -40,6 +40,27 @@ def test_distance_matches_brute_force(spark):
     assert (there["ties"].n_stored, there["ties"].missing_stored, there["absent"].n_stored) == (154, 2, 0)
 
 
+def test_distance_is_exact_with_few_ranges(spark, monkeypatch):
+    monkeypatch.setattr(drift, "RANGES", 4, raising=False)
+    rng = np.random.default_rng(5)
+    odd = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.0]
+    left = [(float(v), float(w)) for v, w in zip(rng.normal(size=300), rng.integers(-2, 3, 300))] + [(v, v) for v in odd]
+    right = [(float(v), -0.0 if w == 0 else float(w)) for v, w in zip(rng.normal(size=200), rng.integers(-2, 3, 200))] + [(v, v) for v in odd]
+    a, b = (spark.createDataFrame(rows, "even double, ties double") for rows in (left, right))
+    for i, r in enumerate(distribution_distance(a, b, ["even", "ties"]).collect()):
+        assert r.distance == pytest.approx(_distance([x[i] for x in left], [x[i] for x in right]), abs=1e-12)
+        assert (r.n_stored, r.n_live, r.missing_stored, r.missing_live) == (305, 205, 2, 2)
+
+
+def test_distance_ranks_few_of_the_values(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(drift, "running_totals", lambda df, *a, **k: ranked.append(df.count()) or running_totals(df, *a, **k))
+    stored = spark.range(40_000).select(F.col("id").alias("x"))
+    live = spark.range(40_000).select((F.col("id") * 2).alias("x"))
+    assert distribution_distance(stored, live, ["x"]).first().distance == 0.5
+    assert 0 < ranked[0] < 10_000
+
+
 def test_distance_of_empty_tables(spark):
     none = spark.createDataFrame([], "x double")
     assert [tuple(r) for r in distribution_distance(none, none, ["x"]).collect()] == [("x", 0, 0, 0, 0, None)]
