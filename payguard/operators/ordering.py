profile_columns: count one column at a time and rank few values for quartiles

Symptom: profiling spilled to disk once tasks had little memory; over 0.07 GB with a 1 GB heap it spilled 2,399 MB from memory, 162 MB on disk.
Evidence: each task held distinct values of all 13 columns at once, up to 201 MB, and every number was shuffled and sorted again for three quartiles.
Fix: read and count each column on its own, in partitions that are kept apart, and rank only values of the ranges in which a quartile lies. box_statistics ranks its quartiles the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 1288 s, shuffle 2.53 -> 0.96 GB, spill 0.85 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 885 -> 134 MB; at 6 GB of input CPU 5752 -> 3080 s, shuffle 12.79 -> 5.03 GB, spill 5.18 -> 0.00 GB, read 6.81 -> 6.91 GB, longest task 80 -> 64 s, peak JVM execution memory of a task 1577 -> 168 MB; with hot keys, at 1 GB of input CPU 1265 -> 1155 s, shuffle 2.51 -> 0.94 GB, spill 0.84 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 885 -> 134 MB.

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,8 @@ from payguard.session import checkpointed
 
 DEFAULT_BUCKETS = None
 MAX_BUCKETS = 1 << 15
+# Ranges in which percentiles are looked for. Groups share them, so each group's values fall in only some.
+PERCENTILE_RANGES = 1 << 10
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -89,13 +93,13 @@ def number_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     return placed.join(F.broadcast(offsets), "__part").withColumn(out, F.col("__before") + within).drop("__part", "__before")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def running_totals(
@@ -175,7 +179,7 @@ def narrowed_counts(
     )
     ranges = mark_open(ranges.withColumns({f"before_{c}": F.col(f"upto_{c}") - F.col(f"__in_{c}") for c in sum_cols}))
     # One row per group and range at most, however long the table is.
-    placed = df.join(F.broadcast(ranges.select(*keys, "__top", "open")), keys, "left")
+    placed = _null_safe_join(df, F.broadcast(ranges.select(*keys, "__top", "open")), keys, "left")
     value = F.when(F.col("open"), F.col(value_col)).otherwise(F.col("__top"))
     return placed.withColumn(value_col, value).groupBy(*group_cols, value_col).agg(*[F.sum(c).alias(c) for c in sum_cols])
 
@@ -185,32 +189,34 @@ def exact_percentiles(
     group_cols: list[str],
     value_col: str,
     probs: dict[str, float],
-    buckets: int | None = DEFAULT_BUCKETS,
+    buckets: int | None = PERCENTILE_RANGES,
     count_col: str | None = None,
 ) -> DataFrame:
     """Exact percentiles per group with linear interpolation at position ``p * (n - 1)``.
 
-    Values are first counted per distinct value (partial aggregation folds repeats
-    before the shuffle), then ranked with :func:`running_totals`. The value at 0-based
+    Values are first counted in ranges, which tell where each percentile lies. Only the values of
+    those ranges are ranked with :func:`running_totals`. The value at 0-based
     rank r is the smallest value whose inclusive running count exceeds r. Pass
     ``count_col`` when ``values`` already holds one row per distinct value with its count.
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     Null and NaN values are ignored.
     """
     weight = F.col(count_col) if count_col else F.lit(1)
-    clean = values.select(*group_cols, F.col(value_col).cast("double").alias("__v"), weight.alias("__w")).where(
+    clean = values.select(*group_cols, F.col(value_col).cast("double").alias("__v"), weight.alias("__n")).where(
         F.col("__v").isNotNull() & ~F.isnan("__v")
     )
-    if count_col:
-        counts = clean.groupBy(*group_cols, "__v").agg(F.sum("__w").alias("__n"))
-    else:
-        counts = clean.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
-    splits = quantile_splits(clean, "__v", buckets)
-    ranked = running_totals(counts, group_cols, "__v", ["__n"], splits=splits)
     n = F.col("total___n")
+    positions = {name: F.lit(float(p)) * (n - 1) for name, p in probs.items()}
+
+    def mark_open(ranges: DataFrame) -> DataFrame:
+        ranks = [rank(pos) for pos in positions.values() for rank in (F.floor, F.ceil)]
+        return ranges.withColumn("open", reduce(or_, [(F.col("before___n") <= r) & (F.col("upto___n") > r) for r in ranks]))
+
+    splits = quantile_splits(clean, "__v", buckets)
+    counts = checkpointed(narrowed_counts(value_range(clean, "__v", splits, "__range"), group_cols, "__v", "__range", ["__n"], mark_open))
+    ranked = running_totals(counts, group_cols, "__v", ["__n"])
     aggs: list[Column] = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (n - 1)
+    for name, pos in positions.items():
         lo = F.floor(pos)
         hi = F.ceil(pos)
         v_lo = F.min(F.when(F.col("cum___n") > lo, F.col("__v")))

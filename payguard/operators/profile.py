@@ -1,14 +1,14 @@
 """Column profiles of a stored table: overview, per-column statistics, top values.
 
-Per-column work runs on one long table of (column, value, count) built by a single
-grouped aggregation (each input row fans out into one entry per column, and
-map-side combine folds repeated values before the shuffle). Distinct counts, exact
-quartiles and most frequent values all read that table.
+Per-column work runs on one long table of (column, value, count), built by one grouped
+aggregation per column (map-side combine folds repeated values before the shuffle).
+Distinct counts, exact quartiles and most frequent values all read that table.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 
 def long_values(df: DataFrame) -> DataFrame:
-    """(column, kind, num, whole, str): one entry per input cell.
+    """(column, kind, num, whole, str): one entry per input cell, column after column.
 
     Numbers and timestamps travel as doubles (timestamps as epoch microseconds), integers and
     timestamps also as bigints, which keep large ids apart, and text as itself; text forms for display are made only after counting.
@@ -84,13 +84,31 @@ def long_values(df: DataFrame) -> DataFrame:
             num, s = F.lit(None).cast("double"), c.cast("string")
         whole = c.cast("long") if kind == "int" else F.unix_micros(c) if kind == "timestamp" else F.lit(None).cast("long")
         cell = [F.lit(f.name).alias("column"), F.lit(kind).alias("kind"), num.alias("num"), whole.alias("whole"), s.alias("str")]
-        entries.append(F.struct(*cell))
-    return df.select(F.inline(F.array(*entries)))
+        entries.append(df.select(*cell))
+    return reduce(DataFrame.union, entries)
+
+
+def _value_key(f: T.StructField) -> str:
+    """The column of :func:`long_values` that tells the values of a field apart."""
+    return {"double": "num", "string": "str"}.get(column_kind(f.dataType), "whole")
 
 
 def value_counts(df: DataFrame) -> DataFrame:
-    """(column, kind, num, whole, str, count): rows per distinct value of each column, nulls included."""
-    return long_values(df).groupBy("column", "kind", "num", "whole", "str").agg(F.count(F.lit(1)).alias("count"))
+    """(column, kind, num, whole, str, count): rows per distinct value of each column, nulls included.
+
+    Each column is read and counted on its own, so a task holds values of one column only.
+    """
+    counts = []
+    for f in df.schema.fields:
+        key = _value_key(f)
+        cell = {name: F.lit(None).cast(t) for name, t in (("num", "double"), ("whole", "long"), ("str", "string"))}
+        if key == "whole":
+            cell["num"] = F.col(key).cast("double")
+        cell[key] = F.col(key)
+        n = long_values(df.select(f.name)).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+        names = [F.lit(f.name).alias("column"), F.lit(column_kind(f.dataType)).alias("kind")]
+        counts.append(n.select(*names, *[c.alias(name) for name, c in cell.items()], "count"))
+    return reduce(DataFrame.union, counts)
 
 
 def value_text(kind="kind", num="num", s="str"):
@@ -116,8 +134,13 @@ def _cell_missing():
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: missing, distinct, zeros, negatives, range, moments, exact quartiles,
     string lengths and constant / unique flags."""
-    vc = checkpointed(value_counts(df).withColumn("__missing", _cell_missing()))
-    present = vc.where(~F.col("__missing"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The counts lie by value already. Asking for it keeps adaptive execution from merging a column into few, large tasks.
+    stored = {
+        f.name: checkpointed(value_counts(df.select(f.name)).repartition(parts, _value_key(f))).withColumn("__missing", _cell_missing())
+        for f in df.schema.fields
+    }
+    vc = reduce(DataFrame.union, stored.values())
     is_num = F.col("kind").isin("int", "double")
     per = vc.groupBy("column", "kind").agg(
         F.sum(F.when(F.col("__missing"), F.col("count")).otherwise(0)).alias("n_missing"),
@@ -140,7 +163,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         moments = wide.select(
             F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"m_{c}").alias("mean"), F.col(f"s_{c}").alias("stddev")) for c in num_cols]))
         )
-    quart = exact_percentiles(present.where(is_num), ["column"], "num", QUARTILES, count_col="count").drop("n")
+    numbers = reduce(DataFrame.union, [stored[c] for c in num_cols], vc.where("false")).where(~F.col("__missing"))
+    quart = exact_percentiles(numbers, ["column"], "num", QUARTILES, count_col="count").drop("n")
     out = per
     if moments is not None:
         out = out.join(F.broadcast(moments), "column", "left")

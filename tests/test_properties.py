@@ -74,6 +74,16 @@ def test_exact_percentiles_match_python(spark):
     assert r.n == 333 and r.q1 == pytest.approx(q(0.25)) and r.med == pytest.approx(q(0.5))
 
 
+def test_percentiles_rank_few_of_the_values(spark, monkeypatch):
+    ranked, totals = [], ordering.running_totals
+    monkeypatch.setattr(ordering, "running_totals", lambda df, *a, **k: ranked.append(df.count()) or totals(df, *a, **k))
+    # Groups whose key is null are groups too.
+    df = spark.range(40_001).select(F.when(F.col("id") >= 0, F.lit(None)).cast("string").alias("g"), (F.col("id") - 20_000).alias("v"))
+    r = ordering.exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5}).first()
+    assert (r.g, r.n, r.q1, r.med) == (None, 40_001, -10_000, 0)
+    assert 0 < ranked[0] < 10_000
+
+
 def test_approx_auroc_within_bound(spark):
     d = sf_dir("sf0.1")
     exact = {(r.model, r.split): r.auroc for r in evaluation.roc_auc(spark, d).collect()}
@@ -116,6 +126,20 @@ def test_profiles_keep_large_numbers_apart(spark):
     assert {r.value for r in profile.top_values(df).collect()} == {str(2**53), str(2**53 + 1), "1.5", "1000000000000000000000.0"}
 
 
+def test_profile_counts_each_column_by_its_own_values(spark):
+    nan = math.nan
+    rows = [(None, None, None), (0, -0.0, ""), (-3, 0.0, "ab"), (-3, nan, "ab"), (7, nan, " "), (7, 2.5, None)]
+    df = spark.createDataFrame(rows, "id int, amount double, name string")
+    plan = profile.value_counts(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 3 and "Generate" not in plan
+    found = {r["column"]: r for r in profile.profile_columns(df).collect()}
+    n, amount, name = (found[c] for c in df.columns)
+    assert (n.n_missing, n.n_distinct, n.n_zeros, n.n_negative, n.p25, n.p50, n.p75) == (1, 3, 1, 2, -3, 0, 7)
+    assert (amount.n_missing, amount.n_distinct, amount.n_zeros, amount.min, amount.p50, amount.max) == (3, 2, 2, 0, 0, 2.5)
+    assert (name.n_missing, name.n_distinct, name.min_length, name.max_length, name.p50, name.is_unique) == (2, 3, 0, 2, None, False)
+    assert profile.profile_columns(df.where("false")).collect() == []
+
+
 def test_reports_on_scores_that_are_all_missing(spark):
     none = spark.createDataFrame([("a", 1, None)], "split string, label int, score double")
     assert curves.curve_areas(curves.curve_points(none, ["split"]), ["split"]).collect() is not None
