profile_top_values: take the most frequent values without sorting them all

Symptom: finding the top values spilled to disk once tasks had little memory; over 0.07 GB with a 1 GB heap it spilled 3,599 MB from memory, 243 MB on disk.
Evidence: tasks sorted every value that reached the cut-off, which is all of them where values are unique; before values were counted one column at a time, tasks also held those of all 13 columns at once.
Fix: find each column's cut-off and its first values with bounded selections, which keep ten values in a task and sort nothing else.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 852 -> 486 s, shuffle 1.01 -> 0.81 GB, spill 0.85 -> 0.00 GB, read 0.67 -> 0.69 GB, longest task 53 -> 4 s, peak JVM execution memory of a task 885 -> 203 MB; at 6 GB of input CPU 4110 -> 1590 s, shuffle 5.99 -> 4.86 GB, spill 5.18 -> 0.00 GB, read 4.04 -> 4.14 GB, longest task 88 -> 8 s, peak JVM execution memory of a task 1476 -> 638 MB; with hot keys, at 1 GB of input CPU 765 -> 487 s, shuffle 1.00 -> 0.79 GB, spill 0.84 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 44 -> 5 s, peak JVM execution memory of a task 885 -> 203 MB.

@@ -233,21 +233,17 @@ def approx_profile_columns(df: DataFrame, lg_config_k: int = 14, rank_error: flo
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null values of each column with their share of all rows.
 
-    Ties go to the smaller text form. Only values whose count reaches the column's
-    k-th largest count can qualify; that cut-off comes from the per-column distribution
-    of counts (small: there are at most about sqrt(2n) distinct counts), and the final
-    ranking is a salted two-round top-k, so no task ever holds a whole column.
+    Ties go to the smaller text form. Only values whose count reaches the column's ``k``-th largest
+    count can qualify. Of these, a task keeps the first ``k`` that it reads, without sorting them all.
     """
-    vc = value_counts(df).where(F.col("num").isNotNull() | F.col("str").isNotNull())
     total = df.count()
-    dist = vc.groupBy("column", "count").agg(F.count(F.lit(1)).alias("__vals"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("column").orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut = dist.withColumn("__above", F.sum("__vals").over(w)).where(F.col("__above") >= k)
-    cut = cut.groupBy("column").agg(F.max("count").alias("__cut"))
-    cand = vc.join(F.broadcast(cut), "column", "left").where(F.col("__cut").isNull() | (F.col("count") >= F.col("__cut")))
-    cand = cand.withColumn("value", value_text())
+    first = []
+    for c in df.columns:
+        vc = value_counts(df.select(c)).where(F.col("num").isNotNull() | F.col("str").isNotNull())
+        cut = vc.orderBy(F.col("count").desc()).limit(k).agg(F.min("count").alias("__cut"))  # a single row
+        often = vc.join(F.broadcast(cut), F.col("count") >= F.col("__cut")).select("column", value_text().alias("value"), "count")
+        first.append(often.orderBy(F.col("count").desc(), F.col("value").asc()).limit(k))
+    cand = reduce(DataFrame.union, first)
     ranked = top_k_per_group(
         cand.select("column", "value", "count"),
         ["column"],

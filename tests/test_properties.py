@@ -140,6 +140,22 @@ def test_profile_counts_each_column_by_its_own_values(spark):
     assert profile.profile_columns(df.where("false")).collect() == []
 
 
+def test_top_values_take_the_first_without_sorting_all(spark):
+    nan = math.nan
+    rows = [(10, nan, ""), (9, nan, "b"), (None, -0.0, "b"), (100, 0.0, "B"), (9, None, None), (None, 2.5, " ")]
+    df = spark.createDataFrame(rows, "id int, amount double, name string")
+    top = profile.top_values(df, 3)
+    # Each column's counts pass through two bounded selections: by count, then by count and text.
+    assert top._jdf.queryExecution().executedPlan().toString().count("TakeOrderedAndProject(limit=3") == 6
+    found = sorted((r["column"], r["rank"], r.value, r["count"]) for r in top.collect())
+    assert found == [
+        ("amount", 1, "0.0", 2), ("amount", 2, "NaN", 2), ("amount", 3, "2.5", 1),
+        ("id", 1, "9", 2), ("id", 2, "10", 1), ("id", 3, "100", 1),
+        ("name", 1, "b", 2), ("name", 2, "", 1), ("name", 3, " ", 1),
+    ]
+    assert profile.top_values(df.where("false")).collect() == []
+
+
 def test_reports_on_scores_that_are_all_missing(spark):
     none = spark.createDataFrame([("a", 1, None)], "split string, label int, score double")
     assert curves.curve_areas(curves.curve_points(none, ["split"]), ["split"]).collect() is not None
